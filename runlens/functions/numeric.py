@@ -32,7 +32,7 @@ def two_decimals(col: Column | str) -> Column:
     """Two-decimal text rounded half up on the shortest decimal form of the
     value (2.675 gives 2.68); ``N/A`` for NULL. No thousands separator."""
     c = F.col(col) if isinstance(col, str) else col
-    dec = F.try_cast(c.cast("string"), "decimal(38,18)")
+    dec = c.cast("string").try_cast("decimal(38,18)")
     text = F.coalesce(
         F.round(dec, 2).cast("decimal(38,2)").cast("string"),
         F.format_string("%.2f", c),

@@ -159,3 +159,21 @@ def raw_instrument_rows(calc_statistics: DataFrame) -> DataFrame:
     return calc_statistics.select(
         "calc_id", business_date("eodDate").alias("eodDate"), "phase", "secId",
         F.col("calls").alias("num_calls"), nan_to_null("cpuTime").alias("cpu_time"))
+
+
+def write_report_tables(batch_summary: DataFrame, calc_statistics: DataFrame, out_dir: str) -> DataFrame:
+    """Build and store the slow-batch report datasets under ``out_dir``:
+    ``summary``, ``top_slow_trades``, ``batch_anomaly_table`` and
+    ``slow_trades``. A rerun replaces the previous output. Returns the summary
+    as stored."""
+    from runlens.operators.reports import batch_anomaly_table, report_summary, top_slow_trades
+
+    scored = delivered_batch_scores(batch_summary)
+    trades = full_history_scan(calc_statistics).select(
+        "calc_id", "eodDate", "phase", "secId", "num_calls", "cpu_time", "slow_score")
+    trades.write.mode("overwrite").parquet(f"{out_dir}/slow_trades")
+    stored = calc_statistics.sparkSession.read.parquet(f"{out_dir}/slow_trades")
+    report_summary(scored, stored).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    top_slow_trades(stored).write.mode("overwrite").parquet(f"{out_dir}/top_slow_trades")
+    batch_anomaly_table(scored).write.mode("overwrite").parquet(f"{out_dir}/batch_anomaly_table")
+    return calc_statistics.sparkSession.read.parquet(f"{out_dir}/summary")
