@@ -27,7 +27,7 @@ def condition_parents(text: Column) -> Column:
         F.regexp_extract_all(text, F.lit(SUCCESS_CONDITION), 1),
         F.regexp_extract_all(text, F.lit(FAILURE_CONDITION), 1),
     )
-    return F.filter(F.transform(found, F.trim), lambda p: p != "")
+    return F.filter(F.transform(found, lambda p: F.trim(p)), lambda p: p != "")
 
 
 def condition_lines(text: Column) -> Column:

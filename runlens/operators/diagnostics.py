@@ -18,35 +18,34 @@ def cpu_trend_fit(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFram
     both values (``m`` of them, at least 2). With equal call counts the line is
     flat at the mean CPU. ``sigma`` is the sample deviation of the residuals.
 
-    One aggregation pass: with a fitted intercept the residuals have mean 0 and
-    their sum of squares is ``m * var_pop(y) * (1 - corr^2)``, or
-    ``m * var_pop(y)`` for a flat line; Spark's moment aggregates are computed
-    with numerically stable updates and merge map-side."""
+    Two passes: the line comes from Spark's regression aggregates (merged
+    map-side), then the residuals are measured against it. The line table has
+    one row per slice, so joining it back is a broadcast once adaptive
+    execution has measured it; measuring real residuals keeps sigma exact for
+    near-perfect fits, where a one-pass moment formula would cancel."""
     keys = list(keys)
     x, y = F.col("num_calls").cast("double"), F.col("cpu_time")
-    fit = (
-        rows.where(F.col("num_calls").isNotNull() & y.isNotNull())
-        .groupBy(*keys)
+    complete = rows.where(F.col("num_calls").isNotNull() & y.isNotNull())
+    line = (
+        complete.groupBy(*keys)
         .agg(
             F.count("*").alias("m"),
             F.regr_slope(y, x).alias("_slope"),
             F.regr_intercept(y, x).alias("_icpt"),
             F.avg(y).alias("_ybar"),
-            F.var_pop(y).alias("_vy"),
             F.var_pop(x).alias("_vx"),
-            F.corr(y, x).alias("_r"),
         )
         .where(F.col("m") >= 2)
     )
     flat = F.col("_slope").isNull() | (F.col("_vx") == 0)
-    ssr = F.when(flat | F.col("_r").isNull(), F.col("m") * F.col("_vy")).otherwise(
-        F.col("m") * F.col("_vy") * (1 - F.col("_r") * F.col("_r")))
-    return fit.select(
+    line = line.select(
         *keys, "m",
         F.when(flat, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
         F.when(flat, F.col("_ybar")).otherwise(F.col("_icpt")).alias("intercept"),
-        F.sqrt(F.greatest(ssr, F.lit(0.0)) / (F.col("m") - 1)).alias("sigma"),
     )
+    residual = y - (F.col("intercept") + F.col("slope") * x)
+    spread = complete.join(line, keys).groupBy(*keys).agg(F.stddev_samp(residual).alias("sigma"))
+    return line.join(spread, keys).select(*keys, "m", "slope", "intercept", "sigma")
 
 
 def cpu_trend_bands(rows: DataFrame, fit: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
