@@ -83,7 +83,7 @@ def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold)
     keyed = df.where(key_ok)
     # 1. The last window-1 rows of every (series, chunk). The row_number filter
     #    becomes a group limit that runs before the shuffle.
-    last_first = Window.partitionBy(*keys, *chunk_by).orderBy(*[F.col(c).desc() for c in order])
+    last_first = Window.partitionBy(*keys, _PART).orderBy(*[F.col(c).desc() for c in order])
     tails = (
         keyed.select(*carried, part.alias(_PART))
         .withColumn("_rz_rn", F.row_number().over(last_first))
