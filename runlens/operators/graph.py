@@ -63,6 +63,7 @@ def reach(seeds: DataFrame, links: DataFrame, root: str, *, max_rounds: int = MA
 
     Returns ``(root, job, depth)`` with the fewest steps from the root; every
     pair is visited once, so cycles end the walk instead of looping."""
+    links = _frozen(links.select("src", "dst").distinct())
     visited = _frozen(seeds.select(root, "job").distinct().withColumn("depth", F.lit(0)))
     pieces = [visited]
     frontier = visited
@@ -145,10 +146,12 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
     Returns ``(job, path, total, hops)``."""
     if by not in ("duration", "hops"):
         raise ValueError("by must be 'duration' or 'hops'")
-    nodes = node_list(edges)
-    w = nodes.join(weights.select("job", "weight"), "job", "left").select(
-        "job", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    indeg = edges.groupBy("job").agg(F.count("*").alias("indeg"))
+    # Inputs of the loop are materialised once, so no round re-derives them
+    # (weights may come from parsing every export file).
+    edges = _frozen(edges.select("job", "parent"))
+    w = _frozen(node_list(edges).join(weights.select("job", "weight"), "job", "left").select(
+        "job", F.coalesce("weight", F.lit(0.0)).alias("weight")))
+    indeg = _frozen(edges.groupBy("job").agg(F.count("*").alias("indeg")))
 
     def best_key(total, hops, path):
         if by == "duration":
@@ -165,10 +168,13 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
     pieces = [settled]
     frontier = settled
     pending = None
+    children = edges.withColumnRenamed("job", "child")
+    child_weight = w.withColumnRenamed("job", "child")
+    child_indeg = indeg.withColumnRenamed("job", "child")
     for _ in range(max_rounds):
         cand = (
-            frontier.join(edges.withColumnRenamed("job", "child"), frontier["job"] == F.col("parent"))
-            .join(w.withColumnRenamed("job", "child"), "child")
+            frontier.join(children, frontier["job"] == children["parent"])
+            .join(child_weight, "child")
             .select(
                 "child",
                 best_key(F.col("total") + F.col("weight"), F.col("hops") + 1,
@@ -179,12 +185,11 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
         merged = cand if pending is None else pending.unionByName(cand)
         merged = _frozen(
             merged.groupBy("child").agg(F.sum("got").alias("got"), F.min("best").alias("best"))
-            .join(indeg.withColumnRenamed("job", "child"), "child")
+            .join(child_indeg, "child")
         )
-        ready = merged.where(F.col("got") == F.col("indeg"))
-        frontier = _frozen(ready.select(
+        frontier = merged.where(F.col("got") == F.col("indeg")).select(
             F.col("child").alias("job"), F.col("best.path").alias("path"),
-            (F.col("best.total") + F.lit(0.0)).alias("total"), F.col("best.hops").alias("hops")))
+            (F.col("best.total") + F.lit(0.0)).alias("total"), F.col("best.hops").alias("hops"))
         pending = merged.where(F.col("got") < F.col("indeg")).select("child", "got", "best")
         if frontier.isEmpty():
             break
