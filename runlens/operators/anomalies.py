@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.dates import weekday_name
 from runlens.operators.measurements import BATCH_KEYS, batch_unit_costs
-from runlens.operators.quantiles import approx_quantiles, exact_quantiles
+from runlens.operators.quantiles import exact_quantiles_of
 from runlens.operators.rolling import rolling_zscores
 
 WINDOW = 7
@@ -89,16 +89,14 @@ def peer_thresholds(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS, *,
                     approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Per slice: row count ``n``, ``p25_calls`` and ``p90_cpu`` over non-null values."""
     keys = list(keys)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
     if approximate:
-        calls = approx_quantiles(rows.where(F.col("num_calls").isNotNull()), keys, "num_calls",
-                                 {"p25_calls": calls_q}, accuracy)
-        cpu = approx_quantiles(rows.where(F.col("cpu_time").isNotNull()), keys, "cpu_time",
-                               {"p90_cpu": cpu_q}, accuracy)
-    else:
-        calls = exact_quantiles(rows, keys, "num_calls", {"p25_calls": calls_q})
-        cpu = exact_quantiles(rows, keys, "cpu_time", {"p90_cpu": cpu_q})
-    return counts.join(calls, keys, "left").join(cpu, keys, "left")
+        return rows.groupBy(*keys).agg(
+            F.count("*").alias("n"),
+            F.percentile_approx("num_calls", calls_q, accuracy).cast("double").alias("p25_calls"),
+            F.percentile_approx("cpu_time", cpu_q, accuracy).cast("double").alias("p90_cpu"),
+        )
+    return exact_quantiles_of(
+        rows, keys, {"p25_calls": ("num_calls", calls_q), "p90_cpu": ("cpu_time", cpu_q)}, rows_name="n")
 
 
 def cross_anomalies(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS, *,

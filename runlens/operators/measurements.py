@@ -21,8 +21,12 @@ BATCH_KEYS = ("eodDate", "phase")
 def instrument_rows(calc_statistics: DataFrame) -> DataFrame:
     """Clean instrument rows: ``calc_id, eodDate (date), phase, secId, num_calls, cpu_time``.
 
-    The null filter runs before the de-duplication so it is pushed into the
-    Parquet scan; copies share every column, so the order does not matter."""
+    A re-delivered measurement is an exact copy of every column, so removing
+    copies is a ``distinct`` over the projected columns. Unlike a
+    de-duplication on ``calc_id`` alone, it is a hash aggregate, and no later
+    step can prune columns out of it, so every branch of a plan (rows, peer
+    thresholds, rollups) shares one shuffle of the raw table. The null filter
+    runs first and is pushed into the Parquet scan."""
     return (
         calc_statistics
         .where(F.col("eodDate").isNotNull() & F.col("phase").isNotNull())
@@ -34,7 +38,7 @@ def instrument_rows(calc_statistics: DataFrame) -> DataFrame:
             F.col("calls").alias("num_calls"),
             nan_to_null("cpuTime").alias("cpu_time"),
         )
-        .dropDuplicates(["calc_id"])
+        .distinct()
     )
 
 

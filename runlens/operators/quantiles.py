@@ -23,36 +23,57 @@ from pyspark.sql import functions as F
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group with a non-null value: ``keys`` plus one column per
-    named quantile. Groups without a non-null value are absent."""
+    named quantile of ``value``. Groups without a non-null value are absent."""
+    spec = {name: (value, q) for name, q in quantiles.items()}
+    out = exact_quantiles_of(df.where(F.col(value).isNotNull()), keys, spec)
+    return out.drop("_rows")
+
+
+def exact_quantiles_of(df: DataFrame, keys: Sequence[str],
+                       spec: Mapping[str, tuple[str, float]], rows_name: str = "_rows") -> DataFrame:
+    """Several exact quantiles, of one or more columns, from one histogram.
+
+    ``spec`` maps an output name to ``(column, q)``. All columns are stacked
+    into ``(measure, value)`` pairs as doubles, so one aggregation and one
+    window pass serve every quantile. Also returns ``rows_name``, the number
+    of rows per group (NULL values included). A quantile is NULL for a group
+    whose column has no non-null value."""
     keys = list(keys)
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_q_n"))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
+    names = list(spec)
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), F.col(col).cast("double").alias("v"))
+        for i, (col, _) in enumerate(spec.values())
+    ])).alias("_s")).select(*keys, "_s.m", "_s.v")
+    hist = stacked.groupBy(*keys, "m", "v").agg(F.count("*").alias("_n"))
+    series = Window.partitionBy(*keys, "m")
+    running = series.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    nonnull = F.when(F.col("v").isNotNull(), F.col("_n")).otherwise(0)
+    hist = (
+        hist.withColumn("_upto", F.sum(nonnull).over(running))
+        .withColumn("_m", F.sum(nonnull).over(series))
+        .withColumn("_all", F.sum("_n").over(series))
+    )
+    q = F.lit(None).cast("double")
+    for i, (_, qi) in enumerate(spec.values()):
+        q = F.when(F.col("m") == i, F.lit(float(qi))).otherwise(q)
+    pos = q * (F.col("_m") - 1)
+    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+    below = F.col("_upto") - nonnull
+    hit_lo = F.col("v").isNotNull() & (below <= lo_rank) & (lo_rank < F.col("_upto"))
+    hit_hi = F.col("v").isNotNull() & (below <= hi_rank) & (hi_rank < F.col("_upto"))
     hist = (
-        hist.withColumn("_q_upto", F.sum("_q_n").over(running))
-        .withColumn("_q_m", F.sum("_q_n").over(whole))
+        hist.withColumn("_lo", F.when(hit_lo, F.col("v")))
+        .withColumn("_hi", F.when(hit_hi, F.col("v")))
+        .withColumn("_frac", F.when(F.col("_m") > 0, pos - lo_rank))
     )
-    picks = []
-    for name, q in quantiles.items():
-        pos = F.lit(float(q)) * (F.col("_q_m") - 1)
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        below = F.col("_q_upto") - F.col("_q_n")
-        hist = (
-            hist.withColumn(f"_q_lo_{name}", F.when((below <= lo_rank) & (lo_rank < F.col("_q_upto")), F.col(value)))
-            .withColumn(f"_q_hi_{name}", F.when((below <= hi_rank) & (hi_rank < F.col("_q_upto")), F.col(value)))
-            .withColumn(f"_q_frac_{name}", pos - lo_rank)
-        )
-        picks += [
-            F.max(f"_q_lo_{name}").cast("double").alias(f"_q_lo_{name}"),
-            F.max(f"_q_hi_{name}").cast("double").alias(f"_q_hi_{name}"),
-            F.max(f"_q_frac_{name}").alias(f"_q_frac_{name}"),
-        ]
-    out = hist.groupBy(*keys).agg(*picks)
-    for name in quantiles:
-        lo, hi, frac = F.col(f"_q_lo_{name}"), F.col(f"_q_hi_{name}"), F.col(f"_q_frac_{name}")
+    aggs = [F.max(F.when(F.col("m") == 0, F.col("_all"))).alias(rows_name)]
+    for i, name in enumerate(names):
+        aggs += [F.max(F.when(F.col("m") == i, F.col(c))).alias(f"_{c}_{i}") for c in ("_lo", "_hi", "_frac")]
+    out = hist.groupBy(*keys).agg(*aggs)
+    for i, name in enumerate(names):
+        lo, hi, frac = F.col(f"__lo_{i}"), F.col(f"__hi_{i}"), F.col(f"__frac_{i}")
         out = out.withColumn(name, F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)))
-        out = out.drop(f"_q_lo_{name}", f"_q_hi_{name}", f"_q_frac_{name}")
-    return out
+    return out.select(*keys, rows_name, *names)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
