@@ -10,12 +10,15 @@ and no flag.
 
 Skew. A plain window sends a whole series to one task, which is fine for a
 batch series (one row per day) but not for an instrument that holds a tenth of
-all measurements. With ``chunk_by``, each series is cut into chunks along
-columns that are non-decreasing in the series order (for example the business
-date), every chunk receives the ``window - 1`` rows that precede it as a halo,
-and the window then runs per (series, chunk). The halo is found from each
-chunk's last ``window - 1`` rows, a table whose size per series is bounded by
-the number of chunks, not by the data volume.
+all measurements. With ``chunk_by``, series longer than ``hot_rows`` are found
+first (a count per series, reduced map-side before its shuffle). Those hot
+series are cut into chunks along columns that are non-decreasing in the
+series order (for example the business date); every chunk receives the
+``window - 1`` rows that precede it as a halo, and the window then runs per
+(series, chunk). The halo is found from each chunk's last ``window - 1`` rows,
+a table whose size per series is bounded by the number of chunks. All other
+series take the plain window, so ordinary data is shuffled once. The default
+threshold can be set per session with the ``runlens.hotSeriesRows`` setting.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ from pyspark.sql import functions as F
 # Output names for one metric: (median, deviation, z, flag); None skips a column.
 Outputs = tuple[str | None, str | None, str | None, str | None]
 
+HOT_SERIES_ROWS = 1_000_000
+HOT_SERIES_SETTING = "runlens.hotSeriesRows"
+
 _PART = "_rz_part"
 _HALO = "_rz_halo"
 
@@ -58,18 +64,34 @@ def rolling_zscores(
     min_periods: int = 3,
     threshold: float = 2.0,
     chunk_by: Sequence[str] | None = None,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add rolling statistics for every metric column in ``metrics`` over one
     shared window spec (one shuffle and one sort for all metrics)."""
     keys, order = list(keys), list(order)
+    if not chunk_by:
+        return _plain(df, metrics, keys, order, window, min_periods, threshold)
+    if hot_rows is None:
+        hot_rows = int(df.sparkSession.conf.get(HOT_SERIES_SETTING, str(HOT_SERIES_ROWS)))
     key_ok = F.lit(True)
     for k in keys:
         key_ok = key_ok & F.col(k).isNotNull()
-    if not chunk_by:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(window - 1), 0)
-        cols = [c for m, out in metrics.items() for c in _stats(m, w, out, min_periods, threshold, key_ok)]
-        return df.select("*", *cols)
-    return _chunked(df, metrics, keys, order, list(chunk_by), window, min_periods, threshold)
+    # Hot series: at most (rows / hot_rows) keys. Adaptive execution broadcasts
+    # this list once measured; rows with a NULL key never match it.
+    hot = df.where(key_ok).groupBy(*keys).agg(F.count("*").alias("_rz_n")).where(F.col("_rz_n") > hot_rows).select(*keys)
+    cold = _plain(df.join(hot, keys, "left_anti"), metrics, keys, order, window, min_periods, threshold)
+    heavy = _chunked(df.join(hot, keys, "left_semi"), metrics, keys, order, list(chunk_by),
+                     window, min_periods, threshold)
+    return cold.unionByName(heavy.select(*cold.columns))
+
+
+def _plain(df, metrics, keys, order, window, min_periods, threshold):
+    key_ok = F.lit(True)
+    for k in keys:
+        key_ok = key_ok & F.col(k).isNotNull()
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(window - 1), 0)
+    cols = [c for m, out in metrics.items() for c in _stats(m, w, out, min_periods, threshold, key_ok)]
+    return df.select("*", *cols)
 
 
 def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold):

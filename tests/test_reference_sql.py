@@ -23,3 +23,16 @@ def test_matches_reference_sql(spark, tables_root, name, dataset):
     got = getattr(table_jobs, name)(spark, tables_dir)
     want = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
     assert_same_bag(got, want, list(want.columns))
+
+
+@pytest.mark.parametrize("name", ["instrument_stage", "full_history_scan", "ts_anomalies"])
+def test_hot_series_path_matches_reference_sql(spark, tables_root, name):
+    """With a tiny threshold every instrument takes the chunked path."""
+    tables_dir = os.path.join(tables_root, "odd")
+    spark.conf.set("runlens.hotSeriesRows", "3")
+    try:
+        got = getattr(table_jobs, name)(spark, tables_dir)
+        want = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
+        assert_same_bag(got, want, list(want.columns))
+    finally:
+        spark.conf.unset("runlens.hotSeriesRows")
