@@ -134,3 +134,37 @@ def test_scan_prunes_columns(spark, tables_root):
     df = table_jobs.batch_rollup(spark, os.path.join(tables_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "loaded_at" not in plan and "PushedFilters: [IsNotNull(eodDate), IsNotNull(phase)]" in plan
+
+
+def test_text_file_readers(spark):
+    d = scratch()
+    os.makedirs(f"{d}/logs")
+    # Made-up captured logs and a made-up export, written as files.
+    for name, body in [("J1_logs.txt", "line one\nline two"), ("J2_logs.txt.1", "rotated"), ("J3_runs.txt", "Start Time: 2024-03-01 01:00:00  End Time: 2024-03-01 01:00:10  Exit Status: SUCCESS")]:
+        with open(f"{d}/logs/{name}", "w") as fh:
+            fh.write(body)
+    raw = files.read_text_files(spark, f"{d}/logs", "*")
+    assert raw.count() == 3
+    logs = files.job_logs_table(raw.withColumn("log_id", F.monotonically_increasing_id()))
+    assert sorted(r["job"] for r in logs.collect()) == ["J1", "J3_runs.txt"]
+    parsed = exports.parse_run_history(raw.select(F.lit(1).cast("long").alias("export_id"), "file_name",
+                                                  F.lit(None).cast("timestamp_ntz").alias("exported_at"), "body"))
+    assert [(r["job"], r["duration_seconds"]) for r in parsed.collect()] == [("J3", 10.0)]
+
+
+def test_approx_thresholds_are_close_in_rank(spark, tables_root):
+    d = os.path.join(tables_root, "sf0.01")
+    approx = {(r["eodDate"], r["phase"]): r for r in table_jobs.approx_peer_thresholds(spark, d).collect()}
+    rows = table_jobs._rows(spark, d).select("eodDate", "phase", "num_calls", "cpu_time").toPandas()
+    for (day, phase), g in rows.groupby(["eodDate", "phase"]):
+        a = approx[(day, phase)]
+        assert a["n"] == len(g)
+        for col, q, got in (("num_calls", 0.25, a["p25_calls"]), ("cpu_time", 0.9, a["p90_cpu"])):
+            vals = sorted(g[col].dropna())
+            if not vals:
+                assert got is None
+                continue
+            m = len(vals)
+            ranks = [i for i, v in enumerate(vals) if v == got]
+            assert ranks, f"{got} is not a value of the slice"
+            assert min(abs(r - q * m) for r in ranks) <= max(0.01 * m, 1)
