@@ -95,3 +95,27 @@ def node_weights(nodes: DataFrame, runs: DataFrame, n: int = BASELINE_RUNS) -> D
     stats = job_latest(runs).select("job", "latest").join(job_baseline(runs, n), "job", "full_outer")
     return nodes.select("job").join(stats, "job", "left").select(
         "job", F.coalesce("latest", "baseline", F.lit(0.0)).alias("weight"))
+
+
+FAILED_STATUSES = ("FAILURE", "TERMINATED")
+
+
+def job_rerun_cost(runs: DataFrame) -> DataFrame:
+    """Per job: runs, failed runs (``FAILURE`` or ``TERMINATED``), reruns (runs
+    that start after a failed run of the same job on the same day), seconds
+    spent in failed runs, all seconds, and the failed share of the time.
+
+    The only window partitions by (job, day of start), a handful of runs."""
+    failed = F.col("status").isin(*FAILED_STATUSES)
+    day = Window.partitionBy("job", F.to_date("start_time")).orderBy("start_time", "end_time").rowsBetween(
+        Window.unboundedPreceding, -1)
+    tagged = runs.withColumn("_failed", F.coalesce(failed, F.lit(False))).withColumn(
+        "_rerun", F.coalesce(F.max(F.col("_failed").cast("int")).over(day) == 1, F.lit(False)))
+    per_job = tagged.groupBy("job").agg(
+        F.count("*").alias("runs"),
+        F.count_if("_failed").alias("failed_runs"),
+        F.count_if("_rerun").alias("reruns"),
+        F.coalesce(F.sum(F.when(F.col("_failed"), F.col("duration_seconds"))), F.lit(0.0)).alias("failed_seconds"),
+        F.coalesce(F.sum("duration_seconds"), F.lit(0.0)).alias("total_seconds"),
+    )
+    return per_job.withColumn("failed_share", F.try_divide(F.col("failed_seconds"), F.when(F.col("total_seconds") != 0, F.col("total_seconds"))))

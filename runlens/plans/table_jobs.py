@@ -363,3 +363,7 @@ def export_dependency_map(spark: SparkSession, d: str) -> DataFrame:
     rows = delays.export_dependency_map(read_table(spark, d, "job_definitions"))
     files.write_root_maps(rows, f"{new_work_dir(spark, 'dependency_maps')}/maps")
     return rows
+
+
+def job_rerun_cost(spark: SparkSession, d: str) -> DataFrame:
+    return runs.job_rerun_cost(_runs(spark, d))
