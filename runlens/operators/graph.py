@@ -59,33 +59,35 @@ def _frozen(df: DataFrame) -> DataFrame:
 
 
 def reach(seeds: DataFrame, links: DataFrame, root: str, *, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Breadth-first walk from ``seeds(root, job)`` along ``links(src, dst)``.
-
-    Returns ``(root, job, depth)`` with the fewest steps from the root; every
-    pair is visited once, so cycles end the walk instead of looping."""
-    links = _frozen(links.select("src", "dst").distinct())
-    visited = _frozen(seeds.select(root, "job").distinct().withColumn("depth", F.lit(0)))
-    pieces = [visited]
-    frontier = visited
-    for depth in range(1, max_rounds + 1):
-        step = (
-            frontier.join(links, frontier["job"] == links["src"])
-            .select(frontier[root], links["dst"].alias("job")).distinct()
-        )
-        seen = pieces[0].select(root, "job")
-        for p in pieces[1:]:
-            seen = seen.union(p.select(root, "job"))
-        new = _frozen(step.join(seen, [root, "job"], "left_anti").withColumn("depth", F.lit(depth)))
-        if new.isEmpty():
+    """Everything reachable from ``seeds(root, job)`` along ``links(src, dst)``.
+
+    Returns ``(root, job, depth)`` with the fewest steps from the root (0 for
+    the root itself). Reachability is found by path doubling: the relation
+    "``dst`` is ``d`` steps from ``src``" is composed with itself, keeping the
+    fewest steps per pair, until it stops changing, so a chain of depth ``D``
+    needs about ``log2(D)`` rounds. Pairs are kept once, so cycles end the
+    walk. The relation holds each job's reachable set, which for a scheduler
+    graph is its flow plus a few shared jobs."""
+    hops = _frozen(links.select("src", "dst").distinct().withColumn("d", F.lit(1)))
+    size = hops.agg(F.count("*"), F.sum("d")).first()
+    for _ in range(max_rounds):
+        left, right = hops.alias("l"), hops.alias("r")
+        longer = left.join(right, F.col("l.dst") == F.col("r.src")).select(
+            F.col("l.src").alias("src"), F.col("r.dst").alias("dst"), (F.col("l.d") + F.col("r.d")).alias("d"))
+        grown = _frozen(hops.unionByName(longer).groupBy("src", "dst").agg(F.min("d").alias("d")))
+        new_size = grown.agg(F.count("*"), F.sum("d")).first()
+        hops = grown
+        if tuple(new_size) == tuple(size):
             break
-        pieces.append(new)
-        frontier = new
+        size = new_size
     else:
         raise CycleError(f"walk did not end within {max_rounds} rounds")
-    out = pieces[0]
-    for p in pieces[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("depth", F.col("depth").cast("int"))
+    starts = seeds.select(root, "job").distinct()
+    found = starts.join(hops, starts["job"] == hops["src"]).select(root, F.col("dst").alias("job"), "d")
+    return (
+        starts.withColumn("d", F.lit(0)).unionByName(found)
+        .groupBy(root, "job").agg(F.min("d").cast("int").alias("depth"))
+    )
 
 
 def upstream_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
