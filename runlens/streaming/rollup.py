@@ -4,16 +4,17 @@ Measurement files stream in load order. Each micro-batch:
 
 1. drops rows without a business date or phase and copies within the batch;
 2. drops calc_ids already counted, by an anti join against the ``seen`` index
-   of earlier batches, read only for the business dates present in the batch
-   (the index is partitioned by date, so the read is pruned);
+   of earlier batches, read only for the business months and dates present in
+   the batch (the index is partitioned by month, so the read is pruned);
 3. stores the new rows' partial sums per (date, phase, secId) in ``parts``;
-4. recomputes the rollup of every date it touched from ``parts`` and
-   overwrites just those date partitions of ``rollup``.
+4. recomputes the rollup of every month it touched from ``parts`` and
+   overwrites just those month partitions of ``rollup``.
 
-Every write of batch ``b`` replaces only partitions tagged ``b`` (or the dates
+Every write of batch ``b`` replaces only partitions tagged ``b`` (or the months
 it touched), and step 2 reads only earlier batches, so replaying a batch after
 a failure gives the same store: nothing is counted twice. A late row, however
-old its business date, updates exactly its own batch.
+old its business date, updates exactly its own batch. Month partitions keep
+the directory count small; a nightly load touches one or two of them.
 """
 
 from __future__ import annotations
@@ -26,11 +27,14 @@ from runlens.schemas import CALC_STATISTICS
 from runlens.sources.store import path_exists
 
 CPU_SCALE = 6
-ROLLUP_SCHEMA = "eodDate date, phase string, total_grid_calls bigint, cpu_time_seconds double, cnt bigint"
+ROLLUP_SCHEMA = ("eodDate date, phase string, total_grid_calls bigint, cpu_time_seconds double, cnt bigint, "
+                 "eod_month string")
 
 
 def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``; rows are clustered by
+    partition first, so each partition directory gets one file per batch."""
+    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 
@@ -45,33 +49,34 @@ def incremental_batch_rollup(spark: SparkSession, source_dir: str, store_dir: st
     stream = reader.parquet(source_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = instrument_rows(batch).persist()
+        rows = instrument_rows(batch).withColumn("eod_month", F.date_format("eodDate", "yyyy-MM")).persist()
         # Distinct business dates of one load: bounded by the calendar.
         dates = [r[0] for r in rows.select("eodDate").distinct().collect()]
         if not dates:
             rows.unpersist()
             return
+        months = sorted({d.strftime("%Y-%m") for d in dates})
         new = rows
         if path_exists(spark, seen_path):
-            seen = (spark.read.schema("calc_id bigint, eodDate date, batch bigint").parquet(seen_path)
-                    .where(F.col("eodDate").isin(dates) & (F.col("batch") < batch_id)))
+            seen = (spark.read.schema("calc_id bigint, eodDate date, eod_month string, batch bigint").parquet(seen_path)
+                    .where(F.col("eod_month").isin(months) & (F.col("batch") < batch_id) & F.col("eodDate").isin(dates)))
             new = rows.join(seen.select("eodDate", "calc_id"), ["eodDate", "calc_id"], "left_anti")
         new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
-        _write_partitions(new.select("calc_id", "eodDate", "batch"), seen_path, "eodDate", "batch")
-        parts = new.groupBy("eodDate", "phase", "secId", "batch").agg(
+        _write_partitions(new.select("calc_id", "eodDate", "eod_month", "batch"), seen_path, "eod_month", "batch")
+        parts = new.groupBy("eod_month", "eodDate", "phase", "secId", "batch").agg(
             F.sum("num_calls").alias("calls"),
             F.sum(F.col("cpu_time").cast(f"decimal(38,{CPU_SCALE})")).alias("cpu"),
         )
-        _write_partitions(parts, parts_path, "eodDate", "batch")
-        touched = (spark.read.schema(f"phase string, secId string, calls bigint, cpu decimal(38,{CPU_SCALE}), "
-                                     "eodDate date, batch bigint").parquet(parts_path)
-                   .where(F.col("eodDate").isin(dates) & (F.col("batch") <= batch_id)))
-        rollup = touched.groupBy("eodDate", "phase").agg(
+        _write_partitions(parts, parts_path, "eod_month", "batch")
+        touched = (spark.read.schema(f"eodDate date, phase string, secId string, calls bigint, "
+                                     f"cpu decimal(38,{CPU_SCALE}), eod_month string, batch bigint").parquet(parts_path)
+                   .where(F.col("eod_month").isin(months) & (F.col("batch") <= batch_id)))
+        rollup = touched.groupBy("eod_month", "eodDate", "phase").agg(
             F.sum("calls").alias("total_grid_calls"),
             F.sum("cpu").cast("double").alias("cpu_time_seconds"),
             F.count_distinct("secId").alias("cnt"),
         )
-        _write_partitions(rollup, rollup_path, "eodDate")
+        _write_partitions(rollup, rollup_path, "eod_month")
         new.unpersist()
         rows.unpersist()
 
