@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.session import ensure_checkpoint_dir
+from runlens.session import checkpointed
 
 MAX_ROUNDS = 10_000
 
@@ -54,8 +54,7 @@ def final_jobs(edges: DataFrame) -> DataFrame:
 
 
 def _frozen(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def reach(seeds: DataFrame, links: DataFrame, root: str, *, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.dates import business_date, weekday_name
 from runlens.functions.numeric import exact_sum, nan_to_null
+from runlens.session import checkpointed
 from runlens.operators.anomalies import (
     batch_anomalies,
     cross_anomalies,
@@ -62,7 +63,11 @@ def score_instruments(rows: DataFrame, *, series_keys: Sequence[str] = ("secId",
                       order: Sequence[str] = ("eodDate", "phase", "calc_id"),
                       chunk_by: Sequence[str] | None = ("eodDate", "phase"),
                       peer_keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
-    """Both instrument detectors, the slow-trade flag and the score."""
+    """Both instrument detectors, the slow-trade flag and the score.
+
+    The rows feed several branches (peer thresholds, series sizes, the two
+    window paths), so they are materialised once first."""
+    rows = checkpointed(rows)
     scored = cross_anomalies(rows, peer_keys)
     scored = ts_anomalies(scored, series_keys, order, chunk_by=chunk_by)
     return slow_score(slow_trade_flag(scored))

@@ -23,14 +23,7 @@ from runlens.operators.graph import (
     reach,
 )
 from runlens.operators.runs import job_delays, node_weights, run_rows
-from runlens.session import ensure_checkpoint_dir
-
-
-def _materialised(df: DataFrame) -> DataFrame:
-    """Write a shared intermediate once (reliable checkpoint), so that the
-    several plans reading it do not each parse the export text again."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from runlens.session import checkpointed
 
 
 def critical_paths(edges: DataFrame, runs: DataFrame, by: str = "duration") -> DataFrame:
@@ -42,8 +35,8 @@ def critical_paths(edges: DataFrame, runs: DataFrame, by: str = "duration") -> D
 
 def delay_report(edges: DataFrame, runs: DataFrame) -> DataFrame:
     """Jobs on each final job's critical path, ranked by delay."""
-    edges = _materialised(graph_edges(edges))
-    runs = _materialised(runs)
+    edges = checkpointed(graph_edges(edges))
+    runs = checkpointed(runs)
     nodes = node_list(edges)
     paths = critical_path(edges, node_weights(nodes, runs), final_jobs(edges), "duration")
     return delay_attribution(paths, job_delays(nodes, runs))
@@ -53,8 +46,8 @@ def job_delay_analysis(job_definitions: DataFrame, run_exports: DataFrame) -> Da
     """Export text in, ranked delays on every critical path out: edges from each
     job's latest definition, runs from every export (one per job and start,
     the earliest export's version)."""
-    edges = _materialised(definition_edges(job_definitions))
-    runs = _materialised(run_rows(first_seen_runs(parse_run_history(run_exports))))
+    edges = checkpointed(definition_edges(job_definitions))
+    runs = checkpointed(run_rows(first_seen_runs(parse_run_history(run_exports))))
     return delay_report(edges, runs)
 
 

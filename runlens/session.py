@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,3 +38,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a frame once to the shared checkpoint folder and read it from there.
+
+    Used where several branches of a plan read the same derived rows: one
+    reliable write replaces re-deriving (and re-shuffling) them per branch, and
+    a lost executor's work is recovered from the shared copy."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
