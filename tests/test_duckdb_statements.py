@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB does,
+"""Every query that has a DuckDB statement of its result returns the same rows,
 on the smallest scale and on the copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(table_jobs, p.st
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, tables_root, name, dataset):
+def test_matches_duckdb_statement(spark, tables_root, name, dataset):
     tables_dir = os.path.join(tables_root, dataset)
     got = getattr(table_jobs, name)(spark, tables_dir)
     want = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, tables_root, name, dataset):
 
 
 @pytest.mark.parametrize("name", ["instrument_stage", "full_history_scan", "ts_anomalies"])
-def test_hot_series_path_matches_reference_sql(spark, tables_root, name):
+def test_hot_series_path_matches_duckdb_statement(spark, tables_root, name):
     """With a tiny threshold every instrument takes the chunked path."""
     tables_dir = os.path.join(tables_root, "odd")
     spark.conf.set("runlens.hotSeriesRows", "3")
