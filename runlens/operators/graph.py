@@ -178,11 +178,12 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
             .join(child_weight, "child")
             .select(
                 "child",
+                F.lit(1).cast("bigint").alias("got"),
                 best_key(F.col("total") + F.col("weight"), F.col("hops") + 1,
                          F.concat(F.col("path"), F.array("child"))).alias("best"),
             )
-            .groupBy("child").agg(F.count("*").alias("got"), F.min("best").alias("best"))
         )
+        # One aggregation per round merges new candidates with pending state.
         merged = cand if pending is None else pending.unionByName(cand)
         merged = _frozen(
             merged.groupBy("child").agg(F.sum("got").alias("got"), F.min("best").alias("best"))
