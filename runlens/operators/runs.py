@@ -46,9 +46,11 @@ def slowest_jobs(runs: DataFrame, k: int = TOP_JOBS) -> DataFrame:
     per_job = runs.groupBy("job").agg(
         F.avg("duration_seconds").alias("avg_dur"), F.count("*").alias("runs"))
     w = Window.orderBy(F.col("avg_dur").desc_nulls_last(), F.col("job").asc())
+    # Filtering on the bare row number lets Spark limit every partition to k
+    # rows before the single ordered partition.
     return (
-        per_job.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k).select("rank", "job", "avg_dur", "runs")
+        per_job.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k).select(F.col("rank").cast("int").alias("rank"), "job", "avg_dur", "runs")
     )
 
 

@@ -168,3 +168,12 @@ def test_approx_thresholds_are_close_in_rank(spark, tables_root):
             ranks = [i for i, v in enumerate(vals) if v == got]
             assert ranks, f"{got} is not a value of the slice"
             assert min(abs(r - q * m) for r in ranks) <= max(0.01 * m, 1)
+
+
+@pytest.mark.parametrize("name", ["top_slow_trades", "slowest_jobs"])
+def test_top_k_is_limited_before_the_global_order(spark, tables_root, name):
+    df = getattr(table_jobs, name)(spark, os.path.join(tables_root, "sf0.001"))
+    df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Either a per-partition group limit or a top-k sort ahead of the window.
+    assert "WindowGroupLimit" in plan or "TakeOrderedAndProject" in plan
