@@ -8,6 +8,7 @@ test session, say), the session's warehouse folder is used instead.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/runlens_work"
     return root.rstrip("/")
 
@@ -48,3 +51,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     a lost executor's work is recovered from the shared copy."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame once as Parquet under the shared root and read it from there.
+
+    Like ``checkpointed``, but columnar: later reads take only the columns they
+    need, and Spark knows the size when it plans a join, so a small table is
+    broadcast before the large side is shuffled."""
+    path = new_work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
