@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe, exact_dedup, minhash, mixing, quality, sharding, toxicity
+from runlens.llm import bpe, exact_dedup, line_dedup, minhash, mixing, quality, sharding, top_k, toxicity
 from runlens.sources.tables import read_table
 
 
@@ -67,3 +67,15 @@ def rate_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.7)
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share four fifths of their runs of four words."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that stand in an earlier one."""
+    cut = line_dedup.drop_repeated_runs(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "removed_lines", "text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner products for every twentieth embedding."""
+    found = top_k.top_k(read_table(spark, tables_dir, "embeddings"), is_query="id % 20 = 0", k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -58,13 +58,14 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 def signatures(documents: DataFrame, words: int, id_column: str, text_column: str) -> DataFrame:
     """Per document: size and 128-bit hash of its shingle set, one key per band, and a
     sketch of one bit per hash function."""
-    schema = documents.select(F.col(id_column).alias("id")).schema
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    schema = texts.select("id", "text_hash").schema
     schema = extended(schema, "size bigint, set_hash binary, bands array<bigint>, sketch array<bigint>")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for text in batch.column(1).to_pylist():
+            for text in batch.column(2).to_pylist():
                 shingles = shingle_set(text, words)
                 if not len(shingles):
                     rows.append((0, None, None, None))
@@ -78,10 +79,10 @@ def signatures(documents: DataFrame, words: int, id_column: str, text_column: st
                 rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), key.view(np.int64), bits.view(np.int64)))
             size, set_hash, bands, sketch = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(size, pa.int64()), pa.array(set_hash, pa.binary()),
+                batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(set_hash, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))], names=schema.names)
 
-    return documents.select(id_column, text_column).mapInArrow(sign, schema)
+    return texts.mapInArrow(sign, schema)
 
 
 def shingle_sets(documents: DataFrame, words: int, text_column: str) -> DataFrame:
@@ -106,7 +107,8 @@ def near_duplicates(
     """Components of documents whose shingle sets overlap by ``percent`` or more.
 
     Returns per document its id, ``n_shingles``, ``component_id`` (the smallest id it
-    is linked to, directly or through others) and ``kept`` (whether that is its own).
+    is linked to, directly or through others), ``kept`` (whether that is its own) and
+    ``text_hash`` (``xxhash64``), which tells rows that repeat an id apart.
 
     Documents with equal sets form a class, and only classes are compared. Those that
     share a band of minima meet in a bucket:
@@ -151,9 +153,9 @@ def near_duplicates(
     linked = named.join(smallest, "component").select("set_hash", "component_id")
     alone = classes.join(linked, "set_hash", "left_anti").select("set_hash", F.col("id").alias("component_id"))
     component = F.coalesce("component_id", "id")
-    return signed.select("id", "size", "set_hash").join(linked.union(alone), "set_hash", "left").select(
+    return signed.select("id", "text_hash", "size", "set_hash").join(linked.union(alone), "set_hash", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"))
+        component.eqNullSafe(F.col("id")).alias("kept"), "text_hash")
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, condition: Column) -> DataFrame:
