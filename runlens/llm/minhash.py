@@ -117,7 +117,9 @@ def near_duplicates(
        join classes into components;
     2. only classes of different components that still share a bucket are then
        compared with each other, so that no link is lost, while a large group of near
-       copies costs one comparison per member instead of one per pair.
+       copies costs one comparison per member instead of one per pair. Shingles that
+       no other class of these has can't be shared, so a class with many of them is
+       ruled out beforehand.
 
     Pairs must agree in size and sketch, and are then confirmed on their full sets.
 
@@ -136,16 +138,24 @@ def near_duplicates(
 
     led = buckets.where("node = leader").drop("leader", "members")
     close = stored(_pairs(buckets.where("node != leader"), led, percent, F.lit(True)))
-    links = stored(_confirmed(close, classes, documents, words, percent, id_column, text_column))
+    met = classes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "set_hash", "id")
+    texts = documents.join(met.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi")
+    sets = stored(
+        shingle_sets(texts, words, text_column).join(met, "set_hash").groupBy("node")
+        .agg(F.first("shingles").alias("shingles")))
+    links = stored(_confirmed(close, sets, percent))
 
     joined = stored(connected_components(links))
     crowded = buckets.where("members > 2").join(joined, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = crowded.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
     crowded = stored(crowded.join(mixed.select("bucket"), "bucket", "left_semi"))
-    apart = (F.col("l.component") != F.col("r.component")) & (F.col("l.node") < F.col("r.node"))
+    crowded = crowded.join(_own_shingles(crowded, sets), "node", "left").withColumn(
+        "shared", F.col("size") - F.coalesce("own", F.lit(0)))
+    enough = F.least("l.shared", "r.shared") * (100 + percent) >= (F.col("l.size") + F.col("r.size")) * percent
+    apart = (F.col("l.component") != F.col("r.component")) & (F.col("l.node") < F.col("r.node")) & enough
     rest = stored(_pairs(crowded, crowded, percent, apart).join(close, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, classes, documents, words, percent, id_column, text_column)
+    more = _confirmed(rest, sets, percent)
 
     components = connected_components(links.union(more))
     named = components.join(classes.select("node", "set_hash", "id"), "node")
@@ -168,20 +178,17 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, condition: Column) -
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
 
 
-def _confirmed(
-    pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: int, percent: int, id_column: str, text_column: str
-) -> DataFrame:
-    """The pairs whose full sets overlap by ``percent`` or more.
-
-    The sets are made again from the texts of the classes in question."""
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    asked = classes.join(asked, "node", "left_semi").select("node", "set_hash", "id")
-    texts = documents.join(asked.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi")
-    sets = (
-        shingle_sets(texts, words, text_column).join(asked, "set_hash").groupBy("node")
-        .agg(F.first("shingles").alias("shingles"))
-    )
-    sets = stored(sets)
+def _own_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles of each class (``own``) none of the other classes has."""
+    return stored(
+        sets.join(crowded.select("node").distinct(), "node", "left_semi")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("classes")).where("classes = 1")
+        .groupBy("node").agg(F.count("*").alias("own")))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets overlap by ``percent`` or more."""
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     total = F.size("shingles_a") + F.size("shingles_b") - shared
     return (
