@@ -31,14 +31,14 @@ def weekday_name(date_col: Column | str) -> Column:
 
 def parse_timestamp_text(text: Column) -> Column:
     """Read ``year-month-day hour:minute:second`` text (1-2 digit fields) as a
-    naive timestamp; NULL for impossible values such as month 13 or empty text."""
+    naive timestamp; NULL for impossible values such as month 13 or second 60, or empty text."""
     t = F.trim(text)
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, TIMESTAMP_FIELDS, i).cast("int")
 
     return F.when(
-        t.rlike(TIMESTAMP_FIELDS),
+        t.rlike(TIMESTAMP_FIELDS) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 

@@ -23,9 +23,13 @@ def exact_sum(col: Column | str, scale: int = 6) -> Column:
     """Sum of doubles carried out in decimal arithmetic, then cast back.
 
     A decimal sum is exact and does not depend on row order or partitioning,
-    so reruns and different cluster sizes give bit-identical totals."""
+    so reruns and different cluster sizes give bit-identical totals. What a value
+    has beyond ``scale`` digits, or beyond the range of a decimal, is summed as a
+    double and added, so nothing is cut."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    c = c.cast("double")
+    exact = F.when(c.isNotNull(), F.coalesce(c.try_cast(f"decimal(38,{scale})"), F.lit(0).cast(f"decimal(38,{scale})")))
+    return F.sum(exact).cast("double") + F.sum(c - exact.cast("double"))
 
 
 def two_decimals(col: Column | str) -> Column:

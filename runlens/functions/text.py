@@ -21,13 +21,13 @@ TIMESTAMP_CHARS = "[0-9: -]*"
 
 def condition_parents(text: Column) -> Column:
     """Parents named in a text: every s(...) match, then every f(...) match,
-    trimmed, blanks dropped, repeats kept. Case-sensitive, so S(X) is ignored
+    trimmed of any white space, blanks dropped, repeats kept. Case-sensitive, so S(X) is ignored
     while success(X) and jobs(X) both name X."""
     found = F.concat(
         F.regexp_extract_all(text, F.lit(SUCCESS_CONDITION), 1),
         F.regexp_extract_all(text, F.lit(FAILURE_CONDITION), 1),
     )
-    return F.filter(F.transform(found, lambda p: F.trim(p)), lambda p: p != "")
+    return F.filter(F.transform(found, lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", "")), lambda p: p != "")
 
 
 def condition_lines(text: Column) -> Column:

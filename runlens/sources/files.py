@@ -56,6 +56,8 @@ def write_runs_csv(runs: DataFrame, path: str) -> str:
         .write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
