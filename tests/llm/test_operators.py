@@ -137,7 +137,7 @@ def test_chain_marginals_equal_enumeration():
 def test_toxic_documents_and_words_are_found(spark):
     """The insults are made up for the test."""
     insult = ["grobnik", "grobnar", "flurpo"]
-    texts = [prose(k, 60) + (f" {insult[k % 3]} {insult[k % 2]} word1" if k % 4 == 0 else "") for k in range(400)]
+    texts = [prose(k, 60) + (f" {insult[k % 3]} {insult[k % 2]} {prose(k + 5000, 1)}" if k % 4 == 0 else "") for k in range(400)]
     docs = spark.createDataFrame([*enumerate(texts), (1000, None), (1001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
     rows = toxicity.score_toxicity(docs, toxicity.fit_field(docs, labels)).where("doc_id >= 300").collect()
