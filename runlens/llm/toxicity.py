@@ -29,7 +29,9 @@ LEAST_RATIO, LEAST_EVIDENCE = 4.0, 11.0
 #: Words a Python worker remembers before it starts afresh.
 REMEMBERED = 800_000
 #: Words that go through the chain at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
+#: Texts of the sample that are taken apart at a time while fitting.
+FITTED_TEXTS = 200
 
 
 def word_forms(word: str) -> list[str]:
@@ -116,35 +118,38 @@ class ToxicField:
             return self
         half = np.arange(len(texts)) % 2 == 0
         self._fit_words([texts[k] for k in np.flatnonzero(half)], labels[half], rounds)
-        signs = self.signs([texts[k] for k in np.flatnonzero(~half)])
-        self._fit_score(signs, labels[~half], weight[~half])
+        rest = np.flatnonzero(~half)
+        signs = [self.signs([texts[k] for k in rest[a:a + FITTED_TEXTS]]) for a in range(0, len(rest), FITTED_TEXTS)]
+        self._fit_score(np.concatenate([np.zeros((0, 2)), *signs]), labels[rest], weight[rest])
         return self
 
     def _fit_words(self, texts: list[str], labels: np.ndarray, rounds: int) -> None:
-        words = [WORD.findall(t) for t in texts]
         index: dict[str, int] = {}
-        flat = np.array([index.setdefault(w, len(index)) for some in words for w in some], np.int64)
-        lengths = np.array([len(some) for some in words])
-        document = np.repeat(np.arange(len(words)), lengths)
+        words = [np.array([index.setdefault(w, len(index)) for w in WORD.findall(t)], np.int32) for t in texts]
+        ends = np.cumsum([len(some) for some in words])
+        document = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=0))
+        flat = np.concatenate([np.zeros(0, np.int32), *words])
         form_index: dict[str, int] = {}
         forms = [[form_index.setdefault(f, len(form_index)) for f in word_forms(w)] for w in index]
         form = np.array([f for some in forms for f in some], np.int64)
         of_word = np.repeat(np.arange(len(index)), [len(some) for some in forms])
 
         # documents of each kind that hold a form
-        held = _distinct(np.stack([document, flat]))
-        pairs = _distinct(_expand(held, form, of_word))
-        toxic = np.bincount(pairs[1], labels[pairs[0]], len(form_index))
-        clean = np.bincount(pairs[1], 1 - labels[pairs[0]], len(form_index))
+        toxic, clean = np.zeros((2, len(form_index)))
+        for part in np.split(np.arange(len(flat)), ends[FITTED_TEXTS - 1:-1:FITTED_TEXTS]):
+            held = _distinct(np.stack([document[part], flat[part]]).astype(np.int64))
+            pairs = _distinct(_expand(held, form, of_word))
+            toxic += np.bincount(pairs[1], labels[pairs[0]], len(form_index))
+            clean += np.bincount(pairs[1], 1 - labels[pairs[0]], len(form_index))
         telling = _telling(toxic, clean, labels.mean())
         marked_word = np.bincount(of_word, telling[form], len(index)) > 0
-        marks = (marked_word[flat] & (labels[document] == 1)).astype(float)
+        marks = (marked_word[flat] & (labels == 1)[document]).astype(np.int8)
 
         starts = np.diff(document, prepend=-1) != 0
         weights, squares = np.zeros(len(form_index) + 1), np.full(len(form_index) + 1, 1e-8)
         weights[-1] = self.bias
-        known_moves = np.stack([np.roll(marks, 1), marks], 1).astype(int)[~starts]
-        counts = np.bincount(known_moves[:, 0] * 2 + known_moves[:, 1], minlength=4).reshape(2, 2) + 1.0
+        known_moves = (marks[:-1] * 2 + marks[1:])[~starts[1:]]
+        counts = np.bincount(known_moves, minlength=4).reshape(2, 2) + 1.0
         self.moves = counts / counts.sum(1, keepdims=True)
         # the evidence already holds how rare toxic words are
         self.moves = self.moves / self.moves.mean(0)
