@@ -13,7 +13,7 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of at most ``rows`` rows, which bounds the memory in use."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import extended
+from runlens.llm.batches import extended, slices
 from runlens.session import stored
 
 #: Words that a repeated run has at least.
@@ -63,7 +63,7 @@ def repeated_runs(documents: DataFrame, run_words: int = RUN_WORDS, id_column: s
         ("after", pa.list_(pa.struct([("line", pa.int32()), ("hash", pa.int64())])))]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [windows(t or "", run_words) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], names=schema.names)
 
@@ -106,7 +106,7 @@ def drop_repeated_runs(
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index(text_column)
-        for batch in batches:
+        for batch in slices(batches):
             texts, counts = batch.column(at).to_pylist(), []
             for k, own in enumerate(batch.column(len(columns)).to_pylist()):
                 gone = {line for run in own or () for line in range(run["first"], run["last"] + 1)}

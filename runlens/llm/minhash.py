@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.batches import extended
+from runlens.llm.batches import extended, slices
 from runlens.llm.components import connected_components
 from runlens.session import stored
 
@@ -63,7 +63,7 @@ def signatures(documents: DataFrame, words: int, id_column: str, text_column: st
     schema = extended(schema, "size bigint, set_hash binary, bands array<bigint>, sketch array<bigint>")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             for text in batch.column(2).to_pylist():
                 shingles = shingle_set(text, words)
@@ -88,7 +88,7 @@ def signatures(documents: DataFrame, words: int, id_column: str, text_column: st
 def shingle_sets(documents: DataFrame, words: int, text_column: str) -> DataFrame:
     """Hash and members of the shingle set of every document that has one."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [s for s in (shingle_set(t, words) for t in batch.column(0).to_pylist()) if len(s)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),

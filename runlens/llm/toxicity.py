@@ -27,7 +27,7 @@ SAMPLE_TOXIC, SAMPLE_CLEAN = 2_000, 4_000
 #: least log likelihood ratio against chance, which keeps rare words from being marked.
 LEAST_RATIO, LEAST_EVIDENCE = 4.0, 11.0
 #: Words a Python worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 200_000
 #: Words that go through the chain at a time.
 CHUNK = 1 << 18
 #: Texts of the sample that are taken apart at a time while fitting.
@@ -281,7 +281,7 @@ def fit_field(
 
 
 def score_toxicity(
-    documents: DataFrame, field: ToxicField, text_column: str = "text", rows: int = 1_000
+    documents: DataFrame, field: ToxicField, text_column: str = "text", rows: int = 200
 ) -> DataFrame:
     """All documents with ``toxicity`` (0 to 1) and ``toxic_spans`` (offsets and probability of toxic words).
 
