@@ -29,7 +29,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Two spaces in a row, where a word's encoding depends on more than the word.
 SPACES = re.compile(r"\s\s")
 #: Encoded words a Python worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: Bytes by which the longest possible token is looked up.
 HEAD = 4
 #: Words up to so many bytes are merged together, one merge in each at a time.
@@ -47,11 +47,13 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class Coder:
-    """Encodes and decodes texts with one tokenizer file's contents (JSON)."""
+class Decoder:
+    """Decodes token ids with one tokenizer file's contents (JSON)."""
 
     def __init__(self, specification: str):
-        loaded = json.loads(specification)
+        self.load(json.loads(specification))
+
+    def load(self, loaded: dict) -> None:
         as_byte = byte_characters()
         entries = loaded["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in loaded["added_tokens"]}
@@ -61,6 +63,18 @@ class Coder:
             self.pieces[token] = bytes(as_byte[c] for c in entry)
         for content, token in self.added.items():
             self.pieces[token] = content.encode()
+
+    def decode(self, packed: bytes) -> str:
+        """Text of packed token ids; bytes that are not UTF-8 become replacement characters."""
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
+
+class Coder(Decoder):
+    """Encodes texts as well, for which it also holds the merges."""
+
+    def load(self, loaded: dict) -> None:
+        super().load(loaded)
+        entries = loaded["model"]["vocab"]
         self.apart_at = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
 
         # formed: rank of the merge that makes a token (-1 for single bytes), from parts first and last
@@ -253,10 +267,6 @@ class Coder:
             for sections in split
         ]
 
-    def decode(self, packed: bytes) -> str:
-        """Text of packed token ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def coder(specification: str) -> Coder:
@@ -264,6 +274,12 @@ def coder(specification: str) -> Coder:
     return Coder(specification)
 
 
+@lru_cache(maxsize=1)
+def decoder(specification: str) -> Decoder:
+    """The decoder of a tokenizer file's contents, which is much smaller than its coder."""
+    return Decoder(specification)
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str, text_column: str = "text", rows: int = 500) -> DataFrame:
     """Documents without their text, with ``ids`` (packed token ids) and ``n_tokens``.
 
@@ -292,7 +308,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str, text_column: str =
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, rows):
-            texts = [coder(specification.value).decode(x or b"") for x in batch.column("ids").to_pylist()]
+            texts = [decoder(specification.value).decode(x or b"") for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, others), pa.array(texts, pa.string())], names=[*others, text_column])
 
