@@ -47,7 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text again."""
     tokenizer = jobs.default_tokenizer()
     keyed = docs.select("doc_id", "lang", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    decoded = bpe.decode_documents(bpe.encode_documents(keyed, tokenizer), tokenizer)
+    decoded = bpe.encode_documents(keyed, tokenizer, decoded_column="text")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "ids",
                           (F.sha2("text", 256) == F.col("text_sha256")).alias("restored"))
 

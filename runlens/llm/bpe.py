@@ -280,24 +280,32 @@ def decoder(specification: str) -> Decoder:
     return Decoder(specification)
 
 
-def encode_documents(documents: DataFrame, tokenizer_file: str, text_column: str = "text", rows: int = 500) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_file: str, text_column: str = "text", rows: int = 500, decoded_column: str | None = None
+) -> DataFrame:
     """Documents without their text, with ``ids`` (packed token ids) and ``n_tokens``.
 
     The driver reads ``tokenizer_file`` and sends it along; it is a few MB at most.
     Whole texts are encoded, ``rows`` at a time. Null and empty texts have no tokens.
-    Columns named ``ids`` or ``n_tokens`` are replaced; an empty table gives no rows.
+    With ``decoded_column``, the ids are decoded again into that column, which checks
+    the encoding without a second pass over the table.
+    Columns named like the new ones are replaced; an empty table gives no rows.
     """
     specification = _sent(documents, tokenizer_file)
-    others = [c for c in documents.columns if c not in (text_column, "ids", "n_tokens")]
+    made = ["ids", "n_tokens", *([decoded_column] if decoded_column else [])]
+    others = [c for c in documents.columns if c not in (text_column, *made)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, rows):
-            ids = coder(specification.value).encode([t or "" for t in batch.column(text_column).to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, others), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
-                names=[*others, "ids", "n_tokens"])
-
-    schema = extended(documents.select(*others).schema, "ids binary, n_tokens bigint")
+            own = coder(specification.value)
+            ids = own.encode([t or "" for t in batch.column(text_column).to_pylist()])
+            arrays = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+            if decoded_column:
+                arrays.append(pa.array(map(own.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), *arrays], names=[*others, *made])
+
+    columns = "ids binary, n_tokens bigint" + (f", `{decoded_column}` string" if decoded_column else "")
+    schema = extended(documents.select(*others).schema, columns)
     return documents.select(*others, text_column).mapInArrow(encode, schema)
 
 

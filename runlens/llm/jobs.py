@@ -42,8 +42,8 @@ def fold(folds: int) -> Column:
 def encode_texts(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every text to token ids and decode them again; digests of both tell runs apart."""
     tokenizer_file = tokenizer_file or default_tokenizer()
-    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file)
-    return bpe.decode_documents(encoded, tokenizer_file).select(
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.encode_documents(documents, tokenizer_file, decoded_column="text").select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 

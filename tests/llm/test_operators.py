@@ -73,7 +73,9 @@ def test_encoding_equals_the_tokenizers_library(spark, documents):
     packed = coder.encode(odd)
     assert packed == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(odd, add_special_tokens=False)]
     assert [*map(coder.decode, packed)] == odd
+    at_once = bpe.encode_documents(documents, path, decoded_column="text").select("doc_id", "text").distinct()
     back = bpe.decode_documents(bpe.encode_documents(documents, path), path).select("doc_id", "text").distinct().collect()
+    assert {*at_once.collect()} == {*back}
     assert {r.doc_id: r.text for r in back} == {r.doc_id: r.text or "" for r in documents.collect()}
 
 
