@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.batches import extended, slices
+from runlens.llm.minhash import shingle_set
 
 WORD = re.compile(r"\w+")
 #: Lengths of the word beginnings that count as forms of a word.
@@ -32,6 +33,8 @@ REMEMBERED = 200_000
 CHUNK = 1 << 18
 #: Texts of the sample that are taken apart at a time while fitting.
 FITTED_TEXTS = 200
+#: Smallest shingle hashes by which copies in the sample are told.
+COPY_HASHES = 16
 
 
 def word_forms(word: str) -> list[str]:
@@ -112,7 +115,10 @@ class ToxicField:
         """Learn from documents labelled 0 or 1. ``weight`` is how many documents each one stands for.
 
         The field is fitted on every other document, and the document score on the
-        rest, so that the score knows how sure the field is about new texts."""
+        rest, so that the score knows how sure the field is about new texts. Of near
+        copies only the first counts, or any word of a copied toxic text would seem toxic."""
+        own = first_copies(texts)
+        texts, labels, weight = [texts[k] for k in own], labels[own], weight[own]
         if len({*labels.tolist()}) < 2:
             self.scale = np.array([4.0 if labels.sum() else -4.0, 0.0, 0.0])
             return self
@@ -217,6 +223,18 @@ class ToxicField:
         return scores, spans
 
 
+def first_copies(texts: list[str]) -> np.ndarray:
+    """Places of the texts that don't share half of their smallest shingle hashes with those before."""
+    seen: set[int] = set()
+    kept = []
+    for k, text in enumerate(texts):
+        smallest = shingle_set(text, 5)[:COPY_HASHES].tolist()
+        if 2 * len(seen.intersection(smallest)) < max(1, len(smallest)):
+            kept.append(k)
+            seen.update(smallest)
+    return np.array(kept, np.int64)
+
+
 def _telling(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """Which forms tell toxic documents apart, by how many documents of each kind hold them.
 

@@ -166,3 +166,17 @@ def test_archives_of_both_versions_convert_with_revisits(spark, tmp_path):
     assert len(rows) == 6 and {k for k, r in rows.items() if r.record_type == "revisit"} == {"20"}
     assert rows["20"].response_head.endswith("10") and rows["20"].payload_bytes == len(payload.encode())
     assert rows["20"].payload_digest == hashlib.sha256(payload.encode()).hexdigest()
+
+
+def test_words_of_a_copied_toxic_text_do_not_seem_toxic():
+    clean = [prose(k, 60) for k in range(100, 400)]
+    # made-up insults stand in varied texts; one of these texts was copied many times
+    copied = " ".join(f"plain{k}" for k in range(60)) + " zounderkite"
+    toxic = [prose(k, 60) + " zounderkite gobermouch" for k in range(400, 460)] + [copied + f" {k}" for k in range(40)]
+    labels = np.array([0.0] * len(clean) + [1.0] * len(toxic))
+    order = np.random.default_rng(1).permutation(len(labels))
+    texts = [*clean, *toxic]
+    field = toxicity.ToxicField().fit([texts[k] for k in order], labels[order], np.ones(len(labels)))
+    assert len(toxicity.first_copies(toxic)) == 61
+    scores, _ = field.score([prose(900, 40) + " " + " ".join(f"plain{k}" for k in range(20)), prose(901, 60) + " zounderkite"])
+    assert scores[0] < 0.5 < scores[1]
