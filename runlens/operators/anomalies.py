@@ -19,6 +19,7 @@ from runlens.functions.dates import weekday_name
 from runlens.operators.measurements import BATCH_KEYS, batch_unit_costs
 from runlens.operators.quantiles import exact_quantiles_of
 from runlens.operators.rolling import rolling_zscores
+from runlens.session import stored
 
 WINDOW = 7
 MIN_PERIODS = 3
@@ -104,9 +105,9 @@ def cross_anomalies(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS, *,
     """Add ``n``, ``p25_calls``, ``p90_cpu`` and ``cross_anomaly`` (few calls yet
     high CPU, both strict; false for small slices and missing values).
 
-    The thresholds table has one row per slice, so the join back is broadcast
-    once adaptive execution has measured it."""
-    th = peer_thresholds(rows, keys, **kwargs)
+    The thresholds table has one row per slice. It is stored first, so that Spark
+    knows its size and need not shuffle the rows to join it."""
+    th = stored(peer_thresholds(rows, keys, **kwargs))
     flag = (
         (F.col("n") >= min_peers)
         & (F.col("num_calls") < F.col("p25_calls"))

@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.session import checkpointed
-
-MAX_ROUNDS = 10_000
-
-
-class CycleError(ValueError):
-    """Raised when a walk does not end within the round limit."""
+from runlens.session import checkpointed, stored
 
 
 def graph_edges(job_dependencies: DataFrame) -> DataFrame:
@@ -57,36 +51,22 @@ def _frozen(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def reach(seeds: DataFrame, links: DataFrame, root: str, *, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reach(seeds: DataFrame, links: DataFrame, root: str) -> DataFrame:
     """Everything reachable from ``seeds(root, job)`` along ``links(src, dst)``.
 
     Returns ``(root, job, depth)`` with the fewest steps from the root (0 for
-    the root itself). Reachability is found by path doubling: the relation
-    "``dst`` is ``d`` steps from ``src``" is composed with itself, keeping the
-    fewest steps per pair, until it stops changing, so a chain of depth ``D``
-    needs about ``log2(D)`` rounds. Pairs are kept once, so cycles end the
-    walk. The relation holds each job's reachable set, which for a scheduler
-    graph is its flow plus a few shared jobs."""
-    hops = _frozen(links.select("src", "dst").distinct().withColumn("d", F.lit(1)))
-    size = hops.agg(F.count("*"), F.sum("d")).first()
-    for _ in range(max_rounds):
-        left, right = hops.alias("l"), hops.alias("r")
-        longer = left.join(right, F.col("l.dst") == F.col("r.src")).select(
-            F.col("l.src").alias("src"), F.col("r.dst").alias("dst"), (F.col("l.d") + F.col("r.d")).alias("d"))
-        grown = _frozen(hops.unionByName(longer).groupBy("src", "dst").agg(F.min("d").alias("d")))
-        new_size = grown.agg(F.count("*"), F.sum("d")).first()
-        hops = grown
-        if tuple(new_size) == tuple(size):
-            break
-        size = new_size
-    else:
-        raise CycleError(f"walk did not end within {max_rounds} rounds")
-    starts = seeds.select(root, "job").distinct()
-    found = starts.join(hops, starts["job"] == hops["src"]).select(root, F.col("dst").alias("job"), "d")
-    return (
-        starts.withColumn("d", F.lit(0)).unionByName(found)
-        .groupBy(root, "job").agg(F.min("d").cast("int").alias("depth"))
-    )
+    the root itself). The walk goes one step a round from all roots at once, and
+    only from pairs it had not found before, so cycles end it and no pairs of
+    other starts are built. Each round's new pairs are written once."""
+    links = stored(links.select("src", "dst").distinct())
+    frontier = stored(seeds.select(root, "job").distinct().withColumn("depth", F.lit(0)))
+    found, depth = frontier, 0
+    while not frontier.isEmpty():
+        depth += 1
+        reached = frontier.join(links, frontier["job"] == links["src"]).select(root, F.col("dst").alias("job")).distinct()
+        frontier = stored(reached.join(found.select(root, "job"), [root, "job"], "left_anti").withColumn("depth", F.lit(depth)))
+        found = found.unionByName(frontier)
+    return found
 
 
 def upstream_closure(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -132,8 +112,7 @@ def reaching_sources(closure: DataFrame, sources: DataFrame) -> DataFrame:
     return closure.join(sources, "job", "left_semi").select("target", F.col("job").alias("source"))
 
 
-def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
-                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration") -> DataFrame:
     """Best source-to-node path for every node whose ancestry has no cycle.
 
     ``by="duration"``: the largest sum of node weights, both ends included;
@@ -172,7 +151,7 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
     children = edges.withColumnRenamed("job", "child")
     child_weight = w.withColumnRenamed("job", "child")
     child_indeg = indeg.withColumnRenamed("job", "child")
-    for _ in range(max_rounds):
+    while True:
         cand = (
             frontier.join(children, frontier["job"] == children["parent"])
             .join(child_weight, "child")
@@ -196,8 +175,6 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration", *,
         if frontier.isEmpty():
             break
         pieces.append(frontier)
-    else:
-        raise CycleError(f"longest-path search did not end within {max_rounds} rounds")
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)

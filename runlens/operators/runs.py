@@ -1,7 +1,7 @@
 """Run-history statistics: durations, newest runs, baselines, delays.
 
 A job's runs are ordered newest first by start time, then end time, then
-status (NULL last), which is a total order on distinct run rows. Every
+status (NULL last), then the longest duration, which is a total order on distinct run rows. Every
 per-job window partitions by job; a job's history is a few hundred runs, and
 the top-N filters are planned as group limits ahead of the shuffle.
 """
@@ -18,7 +18,8 @@ TOP_JOBS = 50
 
 
 def newest_first() -> list[Column]:
-    return [F.col("start_time").desc(), F.col("end_time").desc(), F.col("status").asc_nulls_last()]
+    return [F.col("start_time").desc(), F.col("end_time").desc(), F.col("status").asc_nulls_last(),
+            F.col("duration_seconds").desc_nulls_last()]
 
 
 def run_rows(job_runs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.dates import business_date, weekday_name
 from runlens.functions.numeric import exact_sum, nan_to_null
-from runlens.session import checkpointed
+from runlens.session import stored
 from runlens.operators.anomalies import (
     batch_anomalies,
     cross_anomalies,
@@ -66,8 +66,8 @@ def score_instruments(rows: DataFrame, *, series_keys: Sequence[str] = ("secId",
     """Both instrument detectors, the slow-trade flag and the score.
 
     The rows feed several branches (peer thresholds, series sizes, the two
-    window paths), so they are materialised once first."""
-    rows = checkpointed(rows)
+    window paths), so they are stored once first, by column."""
+    rows = stored(rows)
     scored = cross_anomalies(rows, peer_keys)
     scored = ts_anomalies(scored, series_keys, order, chunk_by=chunk_by)
     return slow_score(slow_trade_flag(scored))
@@ -177,8 +177,8 @@ def write_report_tables(batch_summary: DataFrame, calc_statistics: DataFrame, ou
     trades = full_history_scan(calc_statistics).select(
         "calc_id", "eodDate", "phase", "secId", "num_calls", "cpu_time", "slow_score")
     trades.write.mode("overwrite").parquet(f"{out_dir}/slow_trades")
-    stored = calc_statistics.sparkSession.read.parquet(f"{out_dir}/slow_trades")
-    report_summary(scored, stored).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    top_slow_trades(stored).write.mode("overwrite").parquet(f"{out_dir}/top_slow_trades")
+    written = calc_statistics.sparkSession.read.parquet(f"{out_dir}/slow_trades")
+    report_summary(scored, written).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    top_slow_trades(written).write.mode("overwrite").parquet(f"{out_dir}/top_slow_trades")
     batch_anomaly_table(scored).write.mode("overwrite").parquet(f"{out_dir}/batch_anomaly_table")
     return calc_statistics.sparkSession.read.parquet(f"{out_dir}/summary")

@@ -44,7 +44,9 @@ def _runs(spark, d):
 # Cost anomalies -------------------------------------------------------------
 
 def batch_stage(spark: SparkSession, d: str) -> DataFrame:
-    return cost.batch_stage(_calc(spark, d))[0]
+    scored, keys = cost.batch_stage(_calc(spark, d))
+    keys.write.parquet(f"{new_work_dir(spark, 'batch_stage')}/flagged_pairs")
+    return scored
 
 
 def instrument_stage(spark: SparkSession, d: str) -> DataFrame:

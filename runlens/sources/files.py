@@ -111,7 +111,11 @@ def read_dependency_json(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     parent (a job with an empty list gives none, repeats stay), and the
     quarantine: ``snapshot_id, root_job, reason`` for bodies that are not a JSON
     object of string lists."""
-    parsed = snapshots.withColumn("_map", F.from_json("body", ADJACENCY))
+    strict = F.try_parse_json("body")
+    lists = F.try_variant_get(strict, "$", "map<string,array<variant>>")
+    names_only = F.forall(F.map_values(lists), lambda ps: F.coalesce(
+        F.forall(ps, lambda p: F.coalesce(F.schema_of_variant(p) == "STRING", F.lit(False))), F.lit(False)))
+    parsed = snapshots.withColumn("_map", F.when(names_only & F.col("body").rlike(r"\}\s*$"), F.from_json("body", ADJACENCY)))
     edges = (
         parsed.where(F.col("_map").isNotNull())
         .select("snapshot_id", "root_job", F.explode("_map").alias("job", "_parents"))

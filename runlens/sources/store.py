@@ -98,19 +98,19 @@ def load_measurements(calc_statistics: DataFrame, out_dir: str) -> DataFrame:
 
     Returns the clean table as read back from storage."""
     spark = calc_statistics.sparkSession
-    distinct = calc_statistics.dropDuplicates(["calc_id"])
     bad = F.col("eodDate").isNull() | F.col("phase").isNull()
     reason = (
         F.when(F.col("eodDate").isNull() & F.col("phase").isNull(), "eodDate and phase are null")
         .when(F.col("eodDate").isNull(), "eodDate is null")
         .otherwise("phase is null")
     )
-    distinct.where(bad).withColumn("reason", reason).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = distinct.where(~bad).select(
+    calc_statistics.where(bad).dropDuplicates(["calc_id"]).withColumn("reason", reason).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean = calc_statistics.where(~bad).dropDuplicates(["calc_id"]).select(
         "calc_id", business_date("eodDate").alias("eodDate"), "phase", "secId",
         F.col("calls").alias("num_calls"), nan_to_null("cpuTime").alias("cpu_time"), "loaded_at",
     )
-    clean.write.mode("overwrite").partitionBy("eodDate").parquet(f"{out_dir}/clean")
+    # rows of a date go together, in as many tasks as their size asks for
+    clean.hint("rebalance", "eodDate").write.mode("overwrite").partitionBy("eodDate").parquet(f"{out_dir}/clean")
     calc_statistics.agg(
         F.count("*").alias("rows"), F.count_distinct("calc_id").alias("distinct_calc_ids"),
     ).withColumn("copies", F.col("rows") - F.col("distinct_calc_ids")).write.mode("overwrite").parquet(f"{out_dir}/copies")

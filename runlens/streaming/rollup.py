@@ -32,9 +32,9 @@ ROLLUP_SCHEMA = ("eodDate date, phase string, total_grid_calls bigint, cpu_time_
 
 
 def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    """Replace only the partitions present in ``df``; rows are clustered by
-    partition first, so each partition directory gets one file per batch."""
-    (df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace only the partitions present in ``df``. Rows of a partition are brought
+    together first, in as many tasks as their size asks for."""
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 
 
@@ -63,17 +63,21 @@ def incremental_batch_rollup(spark: SparkSession, source_dir: str, store_dir: st
             new = rows.join(seen.select("eodDate", "calc_id"), ["eodDate", "calc_id"], "left_anti")
         new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
         _write_partitions(new.select("calc_id", "eodDate", "eod_month", "batch"), seen_path, "eod_month", "batch")
+        # exact in decimals; what a value has beyond them is summed apart
+        whole = F.when(F.col("cpu_time").isNotNull(), F.coalesce(
+            F.col("cpu_time").try_cast(f"decimal(38,{CPU_SCALE})"), F.lit(0).cast(f"decimal(38,{CPU_SCALE})")))
         parts = new.groupBy("eod_month", "eodDate", "phase", "secId", "batch").agg(
             F.sum("num_calls").alias("calls"),
-            F.sum(F.col("cpu_time").cast(f"decimal(38,{CPU_SCALE})")).alias("cpu"),
+            F.sum(whole).alias("cpu"),
+            F.sum(F.col("cpu_time") - whole.cast("double")).alias("cpu_rest"),
         )
         _write_partitions(parts, parts_path, "eod_month", "batch")
         touched = (spark.read.schema(f"eodDate date, phase string, secId string, calls bigint, "
-                                     f"cpu decimal(38,{CPU_SCALE}), eod_month string, batch bigint").parquet(parts_path)
+                                     f"cpu decimal(38,{CPU_SCALE}), cpu_rest double, eod_month string, batch bigint").parquet(parts_path)
                    .where(F.col("eod_month").isin(months) & (F.col("batch") <= batch_id)))
         rollup = touched.groupBy("eod_month", "eodDate", "phase").agg(
             F.sum("calls").alias("total_grid_calls"),
-            F.sum("cpu").cast("double").alias("cpu_time_seconds"),
+            (F.sum("cpu").cast("double") + F.sum("cpu_rest")).alias("cpu_time_seconds"),
             F.count_distinct("secId").alias("cnt"),
         )
         _write_partitions(rollup, rollup_path, "eod_month")
@@ -87,5 +91,7 @@ def incremental_batch_rollup(spark: SparkSession, source_dir: str, store_dir: st
         .start()
     )
     query.awaitTermination()
+    if not path_exists(spark, rollup_path):  # no row had a business date yet
+        return spark.createDataFrame([], ROLLUP_SCHEMA).drop("eod_month")
     return spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path).select(
         "eodDate", "phase", "total_grid_calls", "cpu_time_seconds", "cnt")
