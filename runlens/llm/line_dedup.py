@@ -1,15 +1,17 @@
-"""Passages that repeat across documents: every later copy of a run of lines goes.
+"""Passages that repeat across documents: every later copy of a run of words goes.
 
-Each line starts a window: as many lines as it takes to reach a number of words. The
-smallest line hash of a window is its fingerprint, and the same lines give the same
-one wherever they stand, so any repeated run long enough shares a fingerprint with its
-earlier copy.
+A run of words has a fingerprint: the smallest hash of the shorter runs in it. Equal runs
+have equal ones wherever they stand, and neighbouring runs mostly share theirs, so a text
+has few. Only runs whose fingerprint stands in more than one place are then compared, each
+by a hash of all its words. Passages may so begin and end anywhere in a line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,79 +22,121 @@ from runlens.session import stored
 
 #: Words that a repeated run has at least.
 RUN_WORDS = 50
+#: Odd multipliers that mix two hashes.
+MIXERS = np.random.default_rng(50).integers(0, 2**64, 2, np.uint64) | np.uint64(1)
 
 
-def windows(text: str, run_words: int) -> list[dict]:
-    """The windows of a text.
-
-    ``fingerprint`` is the window's smallest line hash and ``context`` a hash of all its
-    lines; ``first`` and ``last`` are its line numbers, and ``after`` has number and hash
-    of the lines behind it that are too few for a window of their own. White space around
-    a line doesn't count, and lines without words are passed over."""
-    lines = [(k, line.split()) for k, line in enumerate(text.split("\n"))]
-    lines = [(k, words, xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)) for k, words in lines if words]
-    found, end, held = [], 0, 0
-    for start, (first, words, _) in enumerate(lines):
-        while held < run_words and end < len(lines):
-            held += len(lines[end][1])
-            end += 1
-        if held < run_words:
-            break
-        hashes = [h for _, _, h in lines[start:end]]
-        after, more, k = [], 0, end
-        while k < len(lines) and (more := more + len(lines[k][1])) < run_words:
-            after.append({"line": lines[k][0], "hash": lines[k][2]})
-            k += 1
-        found.append({"fingerprint": min(hashes), "context": xxhash.xxh3_64_intdigest(repr(hashes)) - (1 << 63),
-                      "first": first, "last": lines[end - 1][0], "after": after})
-        held -= len(words)
-    return found
+def over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """``combine`` over every run of ``width`` values, by joining shorter runs that may overlap."""
+    held = 1
+    while held < width:
+        step = min(held, width - held)
+        values = combine(values[:-step], values[step:])
+        held += step
+    return values
+
+
+def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes, in which the order counts."""
+    both = (left ^ (right * MIXERS[0])) * MIXERS[1]
+    return both ^ (both >> np.uint64(32))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    return np.array([*map(xxhash.xxh3_64_intdigest, (text or "").split())], np.uint64)
+
+
+def fingerprints(words: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint of every run of ``run_words`` words, and those of the text, each as
+    often as it stands there."""
+    short = (run_words + 1) // 2
+    width = run_words - short + 1
+    if len(words) < run_words:
+        return words[:0], words[:0]
+    shorter = over_runs(words, short, mixed)
+    least = over_runs(shorter, width, np.minimum)
+    chosen = shorter == over_runs(np.pad(least, width - 1), width, np.maximum)
+    return least, shorter[chosen]
 
 
 def repeated_runs(documents: DataFrame, run_words: int = RUN_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Line numbers of the runs to delete, per document (``id``, ``text_hash``, ``runs``).
+    """Where the runs to delete start, counted in words, per document (``id``, ``text_hash``, ``starts``).
 
-    The copy in the document with the smallest id, and there the first, stays; the
-    others are extended over the lines behind them for as long as those match too.
-    Every window is compared with one earlier copy only, never with all of them."""
-    shape = "array<struct<fingerprint:bigint,context:bigint,first:int,last:int,after:array<struct<line:int,hash:bigint>>>>"
+    Of equal runs, the one in the document with the smallest id, and there the first, stays.
+    A longer passage is as many runs as it has starts, so each part of it goes that has any
+    earlier copy, and no pairs of copies are formed."""
     keyed = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    schema = extended(keyed.select("id", "text_hash").schema, f"windows {shape}")
-    kind = pa.list_(pa.struct([
-        ("fingerprint", pa.int64()), ("context", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-        ("after", pa.list_(pa.struct([("line", pa.int32()), ("hash", pa.int64())])))]))
+    key = keyed.select("id", "text_hash").schema
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [windows(t or "", run_words) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, kind)], names=schema.names)
+            found = [fingerprints(word_hashes(t), run_words)[1].view(np.int64) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["id", "text_hash", "prints"])
+
+    chosen = stored(keyed.mapInArrow(choose, extended(key, "prints array<bigint>")).where(F.size("prints") > 0))
+    shared = chosen.select(F.explode("prints").alias("print")).groupBy("print").count().where("count > 1").select("print")
+    met = stored(
+        chosen.select("id", "text_hash", F.explode(F.array_distinct("prints")).alias("print")).join(shared, "print")
+        .groupBy("id", "text_hash").agg(F.collect_set("print").alias("prints")))
 
-    cut_up = stored(keyed.mapInArrow(cut, schema).select("id", "text_hash", F.inline("windows")))
-    place = F.struct("id", "text_hash", "first", "after")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 50):
+            starts, runs = [], []
+            for text, prints in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
+                words = word_hashes(text)
+                least, _ = fingerprints(words, run_words)
+                starts.append(np.flatnonzero(np.isin(least.view(np.int64), prints.values.to_numpy())))
+                runs.append(over_runs(words, run_words, mixed)[starts[-1]])
+            row = pa.array(np.repeat(np.arange(len(starts)), [*map(len, starts)]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(starts).astype(np.int32)),
+                 pa.array(np.concatenate(runs).view(np.int64))], names=["id", "text_hash", "start", "run"])
+
+    texts = keyed.alias("d").join(met.alias("m"), F.col("d.id").eqNullSafe(F.col("m.id")) & (F.col("d.text_hash") == F.col("m.text_hash")))
+    runs = stored(texts.select("d.*", "m.prints").mapInArrow(cut, extended(key, "start int, run bigint")))
     earliest = (
-        cut_up.groupBy("fingerprint", "context").agg(F.min(place).alias("kept"), F.count("*").alias("copies"))
+        runs.groupBy("run").agg(F.min(F.struct("id", "text_hash", "start")).alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1").drop("copies")
     )
-    same = F.zip_with("after", "kept.after", lambda own, other: F.coalesce(own["hash"] == other["hash"], F.lit(False)))
-    matching = F.array_position(same, F.lit(False)) - 1
-    matching = F.when(matching < 0, F.size(same)).otherwise(matching).cast("int")
-    last = F.when(matching > 0, F.element_at("after", F.greatest(matching, F.lit(1)))["line"]).otherwise(F.col("last"))
-    later = ~(F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("text_hash") == F.col("kept.text_hash"))
-              & (F.col("first") == F.col("kept.first")))
-    return (
-        cut_up.join(earliest, ["fingerprint", "context"]).where(later)
-        .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("first", last.alias("last")))).alias("runs"))
-    )
+    later = ~F.struct("id", "text_hash", "start").eqNullSafe(F.col("kept"))
+    return runs.join(earliest, "run").where(later).groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
+
+
+def without_words(text: str, gone: np.ndarray) -> tuple[str, int]:
+    """A text without the words marked in ``gone``, and how many lines went with them.
+
+    A line goes when all its words do, and an empty one when the words on both sides do."""
+    lines = text.split("\n")
+    if gone.all():
+        return "", len(lines)
+    kept, at = [], 0
+    for line in lines:
+        starts = [m.start() for m in re.finditer(r"\S+", line)]
+        own = gone[at:at + len(starts)]
+        at += len(starts)
+        if not starts:
+            if not gone[max(at - 1, 0):at + 1].all():
+                kept.append(line)
+        elif not own.any():
+            kept.append(line)
+        elif not own.all():
+            ends = [*starts[1:], len(line)]
+            left = line[:starts[0]] + "".join([line[a:b] for a, b, out in zip(starts, ends, own, strict=True) if not out])
+            kept.append(left.rstrip() if own[-1] else left)
+    return "\n".join(kept), len(lines) - len(kept)
 
 
 def drop_repeated_runs(
     documents: DataFrame, run_words: int = RUN_WORDS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """All documents without their repeated runs, and ``removed_lines``, how many went.
+    """All documents without their repeated runs, and ``removed_lines``, how many lines went whole.
 
     A run of at least ``run_words`` words stays where it stands first, by id and then by
-    line, and goes everywhere else, within a document too. The other lines keep their
-    text and order. A copy of a whole document ends up empty.
+    place, and goes everywhere else, within a document too; of words that go on repeating
+    themselves, the first round stays. Runs may begin and end inside a line, whose other
+    words then stay. White space between words doesn't count when comparing. The other
+    lines keep their text and order. A copy of a whole document ends up empty.
 
     Null and empty texts stay as they are. Rows that repeat both id and text are edited
     alike. Null ids count as the smallest. A column ``removed_lines`` is replaced; an
@@ -102,17 +146,20 @@ def drop_repeated_runs(
     columns = [c for c in documents.columns if c != "removed_lines"]
     rows = documents.select(F.struct(*columns).alias("row"), F.col(id_column).alias("own_id"), F.xxhash64(text_column).alias("own_hash"))
     joined = rows.join(runs, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    edited = joined.select("row.*", F.col("runs").alias("removed_lines"))
+    edited = joined.select("row.*", F.col("starts").alias("removed_lines"))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index(text_column)
         for batch in slices(batches):
             texts, counts = batch.column(at).to_pylist(), []
-            for k, own in enumerate(batch.column(len(columns)).to_pylist()):
-                gone = {line for run in own or () for line in range(run["first"], run["last"] + 1)}
-                if gone:
-                    texts[k] = "\n".join([line for n, line in enumerate(texts[k].split("\n")) if n not in gone])
-                counts.append(len(gone))
+            for k, starts in enumerate(batch.column(len(columns))):
+                lines = 0
+                if starts.is_valid:
+                    gone = np.zeros(len(texts[k].split()), bool)
+                    for start in starts.values.to_numpy():
+                        gone[start:start + run_words] = True
+                    texts[k], lines = without_words(texts[k], gone)
+                counts.append(lines)
             arrays = [*map(batch.column, range(len(columns))), pa.array(counts, pa.int32())]
             arrays[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(arrays, names=[*columns, "removed_lines"])

@@ -101,6 +101,28 @@ def test_only_later_copies_of_long_runs_go(spark):
     assert {r.doc_id: r.removed_lines for r in rows}[2] == 4
 
 
+def test_repeated_runs_may_begin_and_end_inside_a_line(spark):
+    run, half = prose(1, 54), prose(2, 30)
+    texts = {1: f"{prose(3, 9)} {run} one", 2: f"  two {run.replace(' ', chr(10), 1)}  three four", 3: f"five\n{half}\n\n{half} {run}", 4: half}
+    rows = line_dedup.drop_repeated_runs(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == texts | {2: "  two\nthree four", 3: f"five\n{half}\n\n{half}"}
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    pick, parts = random.Random(4), [prose(k, 9) for k in range(12)]
+    texts = [" ".join(pick.choices(parts, k=pick.randint(0, 12))).replace(" ", "\n", pick.randint(0, 3)) for _ in range(60)]
+    seen, wanted = set(), {}
+    for k, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for start in range(len(words) - 19):
+            run = tuple(words[start:start + 20])
+            gone |= {*range(start, start + 20)} if run in seen else set()
+            seen.add(run)
+        wanted[k] = [w for n, w in enumerate(words) if n not in gone]
+    rows = line_dedup.drop_repeated_runs(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), run_words=20).collect()
+    assert {r.doc_id: r.text.split() for r in rows} == wanted
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     data = np.random.default_rng(3).normal(size=(700, 8)).round(1)
     data[100:400] = data[100]
