@@ -108,6 +108,13 @@ def test_repeated_runs_may_begin_and_end_inside_a_line(spark):
     assert {r.doc_id: r.text for r in rows} == texts | {2: "  two\nthree four", 3: f"five\n{half}\n\n{half}"}
 
 
+def test_repeated_runs_go_as_far_as_any_earlier_copy(spark):
+    run = prose(1, 60)
+    texts = {1: f"{run}\nends here", 2: f"{run}\ngoes on like this", 3: f"{run}\ngoes on like this\nlast"}
+    rows = line_dedup.drop_repeated_runs(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == texts | {2: "goes on like this", 3: "last"}
+
+
 def test_repeated_runs_equal_brute_force(spark):
     pick, parts = random.Random(4), [prose(k, 9) for k in range(12)]
     texts = [" ".join(pick.choices(parts, k=pick.randint(0, 12))).replace(" ", "\n", pick.randint(0, 3)) for _ in range(60)]
