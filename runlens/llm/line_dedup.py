@@ -1,9 +1,9 @@
 """Passages that repeat across documents: every later copy of a run of words goes.
 
 A run of words has a fingerprint: the smallest hash of the shorter runs in it. Equal runs
-have equal ones wherever they stand, and neighbouring runs mostly share theirs, so a text
-has few. Only runs whose fingerprint stands in more than one place are then compared, each
-by a hash of all its words. Passages may so begin and end anywhere in a line.
+have equal ones wherever they stand. Neighbouring runs that share theirs form a stretch,
+and stretches are compared first, as wholes. Single runs are compared only where stretches
+differ but have a fingerprint in common, which is where a repeated passage begins or ends.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ RUN_WORDS = 50
 #: Odd multipliers that mix two hashes.
 MIXERS = np.random.default_rng(50).integers(0, 2**64, 2, np.uint64) | np.uint64(1)
 
+#: The lower half of a hash.
+LOWER = np.uint64(2**32 - 1)
+
 
 def over_runs(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """``combine`` over every run of ``width`` values, by joining shorter runs that may overlap."""
@@ -46,61 +49,70 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.array([*map(xxhash.xxh3_64_intdigest, (text or "").split())], np.uint64)
 
 
-def fingerprints(words: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint of every run of ``run_words`` words, and those of the text, each as
-    often as it stands there."""
-    short = (run_words + 1) // 2
-    width = run_words - short + 1
+def stretches(text: str | None, run_words: int) -> list[np.ndarray]:
+    """Where the first and the last run of each stretch start, its fingerprint, and a hash of all its words."""
+    words = word_hashes(text)
     if len(words) < run_words:
-        return words[:0], words[:0]
-    shorter = over_runs(words, short, mixed)
-    least = over_runs(shorter, width, np.minimum)
-    chosen = shorter == over_runs(np.pad(least, width - 1), width, np.maximum)
-    return least, shorter[chosen]
+        return [np.zeros(0, np.int64)] * 4
+    short = (run_words + 1) // 2
+    shorter, runs = over_runs(words, short, mixed), over_runs(words, run_words, mixed)
+    # the upper half of a hash decides, then the place, so that equal runs choose alike
+    placed = (shorter & ~LOWER) | np.arange(len(shorter), dtype=np.uint64)
+    least = (over_runs(placed, run_words - short + 1, np.minimum) & LOWER).astype(np.int64)
+    first = np.flatnonzero(np.diff(least, prepend=-1))
+    last = np.append(first[1:], len(runs)) - 1
+    whole = mixed(mixed(runs[first], runs[last]), (last - first).astype(np.uint64))
+    return [first, last, shorter[least[first]].view(np.int64), whole.view(np.int64)]
+
+
+def _rows(batch: pa.RecordBatch, found: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """One row per value found in the texts of a batch, behind the ``id`` and ``text_hash`` of the text."""
+    row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+    values = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+    return pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), *values], names=names)
 
 
 def repeated_runs(documents: DataFrame, run_words: int = RUN_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Where the runs to delete start, counted in words, per document (``id``, ``text_hash``, ``starts``).
+    """The runs to delete per document (``id``, ``text_hash``, ``runs``), as numbers of the
+    words with which the ``first`` and the ``last`` of several neighbouring runs start.
 
     Of equal runs, the one in the document with the smallest id, and there the first, stays.
-    A longer passage is as many runs as it has starts, so each part of it goes that has any
-    earlier copy, and no pairs of copies are formed."""
+    Each part of a passage goes that has any earlier copy, and no pairs of copies are formed."""
     keyed = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     key = keyed.select("id", "text_hash").schema
+    cut_up, single = extended(key, "first bigint, last bigint, print bigint, whole bigint"), extended(key, "first bigint, run bigint")
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [fingerprints(word_hashes(t), run_words)[1].view(np.int64) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["id", "text_hash", "prints"])
+            yield _rows(batch, [stretches(t, run_words) for t in batch.column(2).to_pylist()], cut_up.names)
 
-    chosen = stored(keyed.mapInArrow(choose, extended(key, "prints array<bigint>")).where(F.size("prints") > 0))
-    shared = chosen.select(F.explode("prints").alias("print")).groupBy("print").count().where("count > 1").select("print")
-    met = stored(
-        chosen.select("id", "text_hash", F.explode(F.array_distinct("prints")).alias("print")).join(shared, "print")
-        .groupBy("id", "text_hash").agg(F.collect_set("print").alias("prints")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 50):
-            starts, runs = [], []
-            for text, prints in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
-                words = word_hashes(text)
-                least, _ = fingerprints(words, run_words)
-                starts.append(np.flatnonzero(np.isin(least.view(np.int64), prints.values.to_numpy())))
-                runs.append(over_runs(words, run_words, mixed)[starts[-1]])
-            row = pa.array(np.repeat(np.arange(len(starts)), [*map(len, starts)]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), pa.array(np.concatenate(starts).astype(np.int32)),
-                 pa.array(np.concatenate(runs).view(np.int64))], names=["id", "text_hash", "start", "run"])
-
-    texts = keyed.alias("d").join(met.alias("m"), F.col("d.id").eqNullSafe(F.col("m.id")) & (F.col("d.text_hash") == F.col("m.text_hash")))
-    runs = stored(texts.select("d.*", "m.prints").mapInArrow(cut, extended(key, "start int, run bigint")))
-    earliest = (
-        runs.groupBy("run").agg(F.min(F.struct("id", "text_hash", "start")).alias("kept"), F.count("*").alias("copies"))
-        .where("copies > 1").drop("copies")
-    )
-    later = ~F.struct("id", "text_hash", "start").eqNullSafe(F.col("kept"))
-    return runs.join(earliest, "run").where(later).groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
+            found = []
+            for text, parts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                starts = np.concatenate([np.arange(part["first"], part["last"] + 1) for part in parts])
+                found.append([starts, over_runs(word_hashes(text), run_words, mixed)[starts].view(np.int64)])
+            yield _rows(batch, found, single.names)
+
+    every = stored(keyed.mapInArrow(cut, cut_up))
+    shared = stored(every.groupBy("print").count().where("count > 1").select("print"))
+    met = stored(every.join(shared, "print"))
+    place = F.struct("id", "text_hash", "first", "last")
+    kinds = stored(met.groupBy("whole").agg(F.min("print").alias("print"), F.min(place).alias("kept"), F.count("*").alias("copies")))
+    copied = met.join(kinds.where("copies > 1").select("whole", "kept"), "whole").where(~place.eqNullSafe(F.col("kept")))
+
+    unlike = kinds.groupBy("print").count().where("count > 1").select("print")
+    parts = stored(
+        kinds.join(unlike, "print").select("kept.*").groupBy("id", "text_hash")
+        .agg(F.collect_list(F.struct("first", "last")).alias("parts")))
+    texts = keyed.alias("d").join(parts.alias("p"), F.col("d.id").eqNullSafe(F.col("p.id")) & (F.col("d.text_hash") == F.col("p.text_hash")))
+    runs = stored(texts.select("d.*", "parts").mapInArrow(single_runs, single))
+    place = F.struct("id", "text_hash", "first")
+    earliest = runs.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    later = runs.join(earliest, "run").where(~place.eqNullSafe(F.col("kept")))
+    return stored(
+        copied.select("id", "text_hash", "first", "last").union(later.select("id", "text_hash", "first", F.col("first").alias("last")))
+        .groupBy("id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
 
 
 def without_words(text: str, gone: np.ndarray) -> tuple[str, int]:
@@ -146,18 +158,18 @@ def drop_repeated_runs(
     columns = [c for c in documents.columns if c != "removed_lines"]
     rows = documents.select(F.struct(*columns).alias("row"), F.col(id_column).alias("own_id"), F.xxhash64(text_column).alias("own_hash"))
     joined = rows.join(runs, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    edited = joined.select("row.*", F.col("starts").alias("removed_lines"))
+    edited = joined.select("row.*", F.col("runs").alias("removed_lines"))
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index(text_column)
         for batch in slices(batches):
             texts, counts = batch.column(at).to_pylist(), []
-            for k, starts in enumerate(batch.column(len(columns))):
+            for k, own in enumerate(batch.column(len(columns)).to_pylist()):
                 lines = 0
-                if starts.is_valid:
+                if own:
                     gone = np.zeros(len(texts[k].split()), bool)
-                    for start in starts.values.to_numpy():
-                        gone[start:start + run_words] = True
+                    for run in own:
+                        gone[run["first"]:run["last"] + run_words] = True
                     texts[k], lines = without_words(texts[k], gone)
                 counts.append(lines)
             arrays = [*map(batch.column, range(len(columns))), pa.array(counts, pa.int32())]
