@@ -108,7 +108,8 @@ def near_duplicates(
 
     Returns per document its id, ``n_shingles``, ``component_id`` (the smallest id it
     is linked to, directly or through others), ``kept`` (whether that is its own) and
-    ``text_hash`` (``xxhash64``), which tells rows that repeat an id apart.
+    ``text_hash`` (``xxhash64``), which tells rows that repeat an id apart: of those, the
+    one with the smallest hash is kept. Null ids count as the largest.
 
     Documents with equal sets form a class, and only classes are compared. Those that
     share a band of minima meet in a bucket:
@@ -127,10 +128,11 @@ def near_duplicates(
     by their texts like any others; other columns are ignored; an empty table gives no rows.
     """
     signed = stored(signatures(documents, words, id_column, text_column))
-    first = F.min_by(F.struct("size", "bands", "sketch"), F.col("id")).alias("of")
+    own = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    alike = F.any_value(F.struct("size", "bands", "sketch")).alias("of")
     classes = stored(
-        signed.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("id"), first)
-        .select(F.monotonically_increasing_id().alias("node"), "set_hash", "id", "of.*"))
+        signed.where("size > 0").groupBy("set_hash").agg(F.min(own).alias("first"), alike)
+        .select(F.monotonically_increasing_id().alias("node"), "set_hash", "first", "of.*"))
     members = classes.select("node", "size", *[F.col("sketch")[k].alias(f"sketch_{k}") for k in range(-(-BANDS * ROWS // 64))],
                              F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
@@ -138,10 +140,12 @@ def near_duplicates(
 
     led = buckets.where("node = leader").drop("leader", "members")
     close = stored(_pairs(buckets.where("node != leader"), led, percent, F.lit(True)))
-    met = classes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "set_hash", "id")
-    texts = documents.join(met.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi")
+    met = classes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "set_hash", "first")
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    picked = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    texts = texts.join(met.select("first"), picked, "left_semi")
     sets = stored(
-        shingle_sets(texts, words, text_column).join(met, "set_hash").groupBy("node")
+        shingle_sets(texts, words, "text").join(met.select("node", "set_hash"), "set_hash").groupBy("node")
         .agg(F.first("shingles").alias("shingles")))
     links = stored(_confirmed(close, sets, percent))
 
@@ -158,14 +162,14 @@ def near_duplicates(
     more = _confirmed(rest, sets, percent)
 
     components = connected_components(links.union(more))
-    named = components.join(classes.select("node", "set_hash", "id"), "node")
-    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    linked = named.join(smallest, "component").select("set_hash", "component_id")
-    alone = classes.join(linked, "set_hash", "left_anti").select("set_hash", F.col("id").alias("component_id"))
-    component = F.coalesce("component_id", "id")
+    named = components.join(classes.select("node", "set_hash", "first"), "node")
+    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    linked = named.join(smallest, "component").select("set_hash", "smallest")
+    alone = classes.join(linked, "set_hash", "left_anti").select("set_hash", F.col("first").alias("smallest"))
+    component = F.coalesce("smallest", own)
     return signed.select("id", "text_hash", "size", "set_hash").join(linked.union(alone), "set_hash", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"), "text_hash")
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component["id"].alias("component_id"),
+        component.eqNullSafe(own).alias("kept"), "text_hash")
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, condition: Column) -> DataFrame:

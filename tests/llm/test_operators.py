@@ -87,6 +87,13 @@ def test_near_copies_equal_brute_force(documents):
     assert minhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_near_copies_without_ids_are_compared(spark):
+    texts = [prose(k, 200) for k in (1, 2, 3)]
+    rows = [(5, texts[0]), (None, texts[0] + " end"), (None, texts[1]), (None, texts[1] + " end"), (None, texts[2]), (None, None)]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.component_id or 0, r.kept) for r in found) == [(0, False), (0, True), (0, True), (0, True), (5, False), (5, True)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
