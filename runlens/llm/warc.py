@@ -143,17 +143,19 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def payload_index(records: DataFrame) -> DataFrame:
-    """Per HTTP record its head, type, payload size and digest; revisits get the size from
-    the response they refer to, whose head is ``response_head``."""
+    """Per HTTP record its head, type, payload size and SHA-256 digest, both taken from the
+    payload itself. Revisits get them from the response they refer to, whose head is
+    ``response_head``; without that response their digest is null."""
     header = F.col("headers").getItem
     narrow = stored(records.where(F.col("http_head").isNotNull()).select(
         header("WARC-Record-ID").alias("id"), header("WARC-Type").alias("record_type"), "http_head",
-        F.regexp_replace(header("WARC-Payload-Digest"), "^sha256:", "").alias("payload_digest"),
+        F.when(header("WARC-Type") != "revisit", F.sha2("payload", 256)).alias("own_digest"),
         header("WARC-Refers-To").alias("refers_to"), F.octet_length("payload").cast("bigint").alias("own_bytes")))
     responses = narrow.where("record_type = 'response'").select(
-        F.col("id").alias("refers_to"), F.col("http_head").alias("response_head"), F.col("own_bytes").alias("response_bytes"))
+        F.col("id").alias("refers_to"), F.col("http_head").alias("response_head"), F.col("own_bytes").alias("response_bytes"),
+        F.col("own_digest").alias("response_digest"))
     return narrow.join(responses, "refers_to", "left").select(
-        "id", "record_type", "http_head", "payload_digest", "refers_to", "response_head",
+        "id", "record_type", "http_head", F.coalesce("response_digest", "own_digest").alias("payload_digest"), "refers_to", "response_head",
         F.coalesce("response_bytes", "own_bytes").alias("payload_bytes"))
 
 

@@ -204,6 +204,15 @@ def test_archives_of_both_versions_convert_with_revisits(spark, tmp_path):
     assert rows["20"].payload_digest == hashlib.sha256(payload.encode()).hexdigest()
 
 
+def test_payload_digests_show_changed_payloads(spark):
+    """The records are made up, and their payload was changed after its digest was noted."""
+    noted = {"WARC-Payload-Digest": "sha256:" + hashlib.sha256(b"whole").hexdigest()}
+    rows = [({"WARC-Record-ID": "a", "WARC-Type": "response"} | noted, "HTTP/1.1 200 OK", bytearray(b"who")),
+            ({"WARC-Record-ID": "b", "WARC-Type": "revisit", "WARC-Refers-To": "a"} | noted, "HTTP/1.1 200 OK", bytearray())]
+    found = warc.payload_index(spark.createDataFrame(rows, warc.RECORD)).collect()
+    assert [r.payload_digest for r in found] == [hashlib.sha256(b"who").hexdigest()] * 2
+
+
 def test_words_of_a_copied_toxic_text_do_not_seem_toxic():
     clean = [prose(k, 60) for k in range(100, 400)]
     # made-up insults stand in varied texts; one of these texts was copied many times
