@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe, exact_dedup, line_dedup, minhash, mixing, quality, sharding, top_k, toxicity
+from runlens.llm import (
+    bpe, exact_dedup, filter_audit, line_dedup, minhash, mixing, quality, sharding, top_k, toxicity, vector_codes,
+)
+from runlens.session import stored
 from runlens.sources.tables import read_table
 
 
@@ -79,3 +82,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner products for every twentieth embedding."""
     found = top_k.top_k(read_table(spark, tables_dir, "embeddings"), is_query="id % 20 = 0", k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code every embedding in 16 bytes, with the error that leaves, also summed over its label."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded)
+    by_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    entries = ",".join(map(str, books.entries.ravel().tolist())) if books else ""
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, for every order and step."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
