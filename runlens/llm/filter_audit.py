@@ -74,11 +74,11 @@ def failure_counts(failures: DataFrame, labels: DataFrame, id_column: str) -> Da
     )
     # the rows of the smallest id pass filter E, all others of the same text fail it
     is_first = F.col("first.own") == F.min("first.own").over(Window.partitionBy("digest"))
-    unique = F.when(is_first, F.col("first.rows")).otherwise(0)
+    alike = alike.withColumn("unique", F.when(is_first, F.col("first.rows")).otherwise(0))
     counted = alike.select(
         "part", "good", "toxic", F.explode(F.array(
-            F.struct(F.col("mask"), unique.alias("rows")),
-            F.struct((F.col("mask") + 16).alias("mask"), (F.col("rows") - unique).alias("rows")))).alias("cell"))
+            F.struct(F.col("mask"), F.col("unique").alias("rows")),
+            F.struct((F.col("mask") + 16).alias("mask"), (F.col("rows") - F.col("unique")).alias("rows")))).alias("cell"))
     rows = F.col("cell.rows")
     return counted.groupBy("part", F.col("cell.mask").alias("mask")).agg(
         F.sum(rows).alias("rows"), F.sum(F.when(F.col("good"), rows).otherwise(0)).alias("good"),
