@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import (
-    bpe, exact_dedup, filter_audit, line_dedup, minhash, mixing, quality, sharding, top_k, toxicity, vector_codes,
+    bpe, exact_dedup, filter_audit, language_model, line_dedup, minhash, mixing, quality, sharding, top_k, toxicity, vector_codes,
 )
 from runlens.session import stored
 from runlens.sources.tables import read_table
@@ -95,6 +95,13 @@ def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
 
 
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text under a model of words learnt from four fifths of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return language_model.score_texts(documents, fold(5) != 1).select(
+        "doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each language, for every order and step."""
     return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
