@@ -53,12 +53,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write a frame once as Parquet under the shared root and read it from there.
 
     Like ``checkpointed``, but columnar: later reads take only the columns they
     need, and Spark knows the size when it plans a join, so a small table is
-    broadcast before the large side is shuffled."""
+    broadcast before the large side is shuffled. ``zstd`` makes large tables smaller
+    for some more CPU time."""
     path = new_work_dir(df.sparkSession, "stored")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
