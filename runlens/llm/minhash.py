@@ -127,16 +127,17 @@ def near_duplicates(
     Null and empty texts are linked with nothing. Rows that repeat an id are compared
     by their texts like any others; other columns are ignored; an empty table gives no rows.
     """
-    signed = stored(signatures(documents, words, id_column, text_column))
+    signed = stored(signatures(documents, words, id_column, text_column), "zstd")
     own = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
     alike = F.any_value(F.struct("size", "bands", "sketch")).alias("of")
     classes = stored(
         signed.where("size > 0").groupBy("set_hash").agg(F.min(own).alias("first"), alike)
         .select(F.monotonically_increasing_id().alias("node"), "set_hash", "first", "of.*"))
-    members = classes.select("node", "size", *[F.col("sketch")[k].alias(f"sketch_{k}") for k in range(-(-BANDS * ROWS // 64))],
-                             F.explode("bands").alias("bucket"))
+    members = classes.select("node", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    buckets = stored(members.join(leaders, "bucket"))
+    # sizes and sketches are added only where classes meet
+    sketches = classes.select("node", "size", *[F.col("sketch")[k].alias(f"sketch_{k}") for k in range(-(-BANDS * ROWS // 64))])
+    buckets = stored(members.join(leaders, "bucket").join(sketches, "node"), "zstd")
 
     led = buckets.where("node = leader").drop("leader", "members")
     close = stored(_pairs(buckets.where("node != leader"), led, percent, F.lit(True)))

@@ -8,7 +8,9 @@ from their neighbours, how likely each word is part of a toxic passage.
 
 from __future__ import annotations
 
+import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,9 @@ SAMPLE_TOXIC, SAMPLE_CLEAN = 2_000, 4_000
 LEAST_RATIO, LEAST_EVIDENCE = 4.0, 11.0
 #: Words a Python worker remembers before it starts afresh.
 REMEMBERED = 200_000
-#: Words that go through the chain at a time.
+#: Words of all texts that the field is fitted on, at most. The last ones by hash of the id are left out.
+SAMPLE_WORDS = 8_000_000
+#: Words that go through the chain at a time, unless one text has more.
 CHUNK = 1 << 18
 #: Texts of the sample that are taken apart at a time while fitting.
 FITTED_TEXTS = 200
@@ -162,9 +166,7 @@ class ToxicField:
         self.first = np.ones(2)
         for _ in range(rounds):
             evidence = np.bincount(of_word, weights[form], len(index)) + weights[-1]
-            chance = np.concatenate([
-                chain_marginals(evidence[flat[a:a + CHUNK]], _starting(starts[a:a + CHUNK]), self.first, self.moves)
-                for a in range(0, len(flat), CHUNK)])
+            chance = self._marginals(evidence[flat], starts)
             by_word = np.bincount(flat, marks - chance, len(index))
             slope = np.append(np.bincount(form, by_word[of_word], len(form_index)), by_word.sum()) - 0.05 * weights
             squares += slope**2
@@ -173,14 +175,27 @@ class ToxicField:
         self.weights = {f: float(weights[k]) for f, k in form_index.items() if abs(weights[k]) > 1e-3}
 
     def _fit_score(self, signs: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> None:
-        """Logistic regression of the label on the signs of each document."""
+        """Logistic regression of the label on the signs of each document.
+
+        Each Newton step is halved until the likelihood rises, so the fit can't run away
+        when toxic and clean documents lie close together."""
         rows = np.column_stack([np.ones(len(signs)), signs])
+
+        def likelihood(scale: np.ndarray) -> float:
+            return float(weight @ (labels * (rows @ scale) - np.logaddexp(0, rows @ scale)) - 0.05 * scale @ scale)
+
         scale = np.zeros(3)
-        for _ in range(25):
+        reached = likelihood(scale)
+        for _ in range(50):
             chance = 1 / (1 + np.exp(-np.clip(rows @ scale, -30, 30)))
             slope = rows.T @ (weight * (labels - chance)) - 0.1 * scale
             curve = (rows * (weight * chance * (1 - chance))[:, None]).T @ rows + 0.1 * np.eye(3)
-            scale = scale + np.clip(np.linalg.solve(curve, slope), -3, 3)
+            step = np.linalg.solve(curve, slope)
+            while (now := likelihood(scale + step)) < reached and np.abs(step).max() > 1e-9:
+                step /= 2
+            if now <= reached:
+                break
+            scale, reached = scale + step, now
         self.scale = scale
 
     def chances(self, words: list[list[str]]) -> np.ndarray:
@@ -193,9 +208,14 @@ class ToxicField:
         evidence = np.fromiter((self.known[w] for some in words for w in some), float, int(lengths.sum()))
         starts = np.zeros(len(evidence), bool)
         starts[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+        return self._marginals(evidence, starts)
+
+    def _marginals(self, evidence: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Chain marginals of whole texts, about ``CHUNK`` words at a time. No text is cut."""
+        begins = np.flatnonzero(starts)
+        cuts = [*np.unique(begins[np.searchsorted(begins, np.arange(0, len(evidence), CHUNK), "right") - 1]), len(evidence)]
         return np.concatenate([np.zeros(0), *(
-            chain_marginals(evidence[a:a + CHUNK], _starting(starts[a:a + CHUNK]), self.first, self.moves)
-            for a in range(0, len(evidence), CHUNK))])
+            chain_marginals(evidence[a:b], starts[a:b], self.first, self.moves) for a, b in zip(cuts, cuts[1:]))])
 
     def signs(self, texts: list[str]) -> np.ndarray:
         """Per text, the toxic words to expect: how many, and how many against its length."""
@@ -224,14 +244,16 @@ class ToxicField:
 
 
 def first_copies(texts: list[str]) -> np.ndarray:
-    """Places of the texts that don't share half of their smallest shingle hashes with those before."""
-    seen: set[int] = set()
+    """Places of the texts that share less than half of their smallest shingle hashes with each one before."""
+    holders: dict[int, list[int]] = {}
     kept = []
     for k, text in enumerate(texts):
         smallest = shingle_set(text, 5)[:COPY_HASHES].tolist()
-        if 2 * len(seen.intersection(smallest)) < max(1, len(smallest)):
+        shared = Counter(holder for h in smallest for holder in holders.get(h, ()))
+        if 2 * max(shared.values(), default=0) < max(1, len(smallest)):
             kept.append(k)
-            seen.update(smallest)
+            for h in smallest:
+                holders.setdefault(h, []).append(k)
     return np.array(kept, np.int64)
 
 
@@ -246,13 +268,6 @@ def _telling(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return (ratio >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE)
 
 
-def _starting(starts: np.ndarray) -> np.ndarray:
-    """The marks of first words, with the first word of a chunk marked too."""
-    starts = starts.copy()
-    starts[:1] = True
-    return starts
-
-
 def _distinct(pairs: np.ndarray) -> np.ndarray:
     """Distinct columns of a ``[2, n]`` array of small numbers."""
     width = int(pairs[1].max(initial=0)) + 1
@@ -277,9 +292,13 @@ def fit_field(
     label_column: str = "toxic",
     sample_toxic: int = SAMPLE_TOXIC,
     sample_clean: int = SAMPLE_CLEAN,
+    sample_words: int = SAMPLE_WORDS,
 ) -> ToxicField:
     """Fit the field on at most ``sample_toxic`` and ``sample_clean`` labelled documents,
-    picked by a hash of their id. Only their texts travel to the driver."""
+    picked by a hash of their id, with ``sample_words`` words in all.
+
+    One task fits it, so no text reaches the driver. Null texts count as empty. Without
+    any labelled document, all documents get the score of a clean one."""
     known = labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(id_column).agg(
         F.max(label_column).alias("label"))
     total = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -291,11 +310,24 @@ def fit_field(
     sample = (
         documents.select(id_column, text_column).join(F.broadcast(picked), id_column)
         .groupBy(id_column, "label").agg(F.min(text_column).alias("text"))
-        .orderBy(F.xxhash64(id_column), id_column).toArrow()
+        .repartition(1).sortWithinPartitions(F.xxhash64(id_column), id_column).select("label", "text")
     )
-    marks = np.array(sample["label"].to_pylist(), float)
-    stands_for = np.array([total.get(0, 0) / max(1, (marks == 0).sum()), total.get(1, 0) / max(1, (marks == 1).sum())])
-    return ToxicField().fit([t or "" for t in sample["text"].to_pylist()], marks, stands_for[marks.astype(int)])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, texts, left = [], [], sample_words
+        for batch in slices(batches):
+            for mark, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                left -= len(WORD.findall(text or ""))
+                if left >= 0:
+                    marks.append(float(mark))
+                    texts.append(text or "")
+        count = Counter(marks)
+        stands_for = np.array([total.get(int(mark), 0) / count[mark] for mark in marks])
+        field = ToxicField().fit(texts, np.array(marks), stands_for)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(field)], pa.binary())], names=["field"])
+
+    fitted = sample.mapInArrow(fit, "field binary").first()
+    return pickle.loads(fitted["field"]) if fitted else ToxicField().fit([], np.zeros(0), np.zeros(0))
 
 
 def score_toxicity(
