@@ -17,17 +17,27 @@ from runlens.sources.tables import read_table
 TOXIC = 0.7
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that no name can clash with a result."""
+    rest = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
+
+
+def _restored(carried: DataFrame, columns: list[str]) -> DataFrame:
+    return carried.select(*[F.col(c if c in ("doc_id", "text") else f"rest.{c}") for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the field, learnt from the labelled documents, finds toxic."""
     field = toxicity.fit_field(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, field).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    return _restored(toxicity.score_toxicity(_carried(docs), field).where(F.col("toxicity") < TOXIC), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand in an earlier document; drop documents of which nothing is left."""
-    cut = line_dedup.drop_repeated_runs(docs)
+    cut = line_dedup.drop_repeated_runs(_carried(docs))
     cut = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return _restored(cut, docs.columns).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
