@@ -73,38 +73,44 @@ def export_files(run_exports: DataFrame) -> DataFrame:
     )
 
 
-def parse_run_history(run_exports: DataFrame) -> DataFrame:
-    """Runs of every export: ``export_id, job, pos, start_time, end_time,
-    duration_seconds, status`` (plus ``exported_at``).
+def run_blocks(run_exports: DataFrame) -> DataFrame:
+    """Every run block of every export, unfinished ones and those with impossible times too:
+    ``export_id, job, exported_at, pos, start_time, end_time, ended, status``.
 
-    A body is split into blocks, one at each ``Start Time:`` label (any case);
-    in a block the end is the first ``End Time:`` and the status the word after
-    ``Exit Status:``. A block without a valid start and end is dropped, so an
-    unfinished run or an impossible date costs only its own run. ``pos`` counts
-    blocks from 0, dropped blocks included."""
+    A body is split at each ``Start Time:`` label (any case); in a block the end is the
+    first ``End Time:`` and the status the word after ``Exit Status:``. ``ended`` tells
+    whether there is an end label at all. ``pos`` counts blocks from 0."""
     files = export_files(run_exports)
     pieces = files.select(
         "export_id", "job", "exported_at",
         F.posexplode(F.split(F.col("text"), f"(?=({START_LABEL}))")).alias("_idx", "block"),
         F.col("text").rlike(f"^{START_LABEL}").alias("_lead"),
     )
-    blocks = (
-        pieces.where(F.col("block").rlike(f"^{START_LABEL}"))
-        .withColumn("pos", (F.col("_idx") - F.when(F.col("_lead"), 0).otherwise(1)).cast("int"))
-        .withColumn("start_time", labelled_timestamp(F.col("block"), "(?i)^start time:"))
-        .withColumn("end_time", labelled_timestamp(F.col("block"), "(?i)end time:"))
-        .withColumn("status", empty_to_null(F.regexp_extract("block", r"(?i)exit status:\s*(\w+)", 1)))
-    )
     return (
-        blocks.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+        pieces.where(F.col("block").rlike(f"^{START_LABEL}"))
         .select(
-            "export_id", "job", "pos", "start_time", "end_time",
-            seconds_between("start_time", "end_time").alias("duration_seconds"),
-            "status", "exported_at",
+            "export_id", "job", "exported_at",
+            (F.col("_idx") - F.when(F.col("_lead"), 0).otherwise(1)).cast("int").alias("pos"),
+            labelled_timestamp(F.col("block"), "(?i)^start time:").alias("start_time"),
+            labelled_timestamp(F.col("block"), "(?i)end time:").alias("end_time"),
+            F.col("block").rlike("(?i)end time:").alias("ended"),
+            empty_to_null(F.regexp_extract("block", r"(?i)exit status:\s*(\w+)", 1)).alias("status"),
         )
     )
 
 
+def parse_run_history(run_exports: DataFrame) -> DataFrame:
+    """Runs of every export: ``export_id, job, pos, start_time, end_time,
+    duration_seconds, status`` (plus ``exported_at``).
+
+    A block without a valid start and end is dropped, so an unfinished run or an
+    impossible date costs only its own run; ``pos`` counts it all the same."""
+    finished = run_blocks(run_exports).where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    return finished.select(
+        "export_id", "job", "pos", "start_time", "end_time",
+        seconds_between("start_time", "end_time").alias("duration_seconds"), "status", "exported_at")
+
+
 def first_seen_runs(parsed: DataFrame) -> DataFrame:
     """One run per ``(job, start_time)``: the version from the earliest export
     (``exported_at``, then ``export_id``, then place in the file)."""

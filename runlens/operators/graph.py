@@ -204,3 +204,114 @@ def delay_attribution(paths: DataFrame, delays: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(w).cast("int"))
         .select("target", "rank", F.col("pos").cast("int").alias("pos"), "job", "latest", "baseline", "delay")
     )
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Edges left once all jobs without a parent or without a child are gone, repeatedly.
+
+    What only leads into or out of cycles goes, from both ends at once, so an acyclic
+    graph is used up after half as many rounds as its longest path has jobs."""
+    edges, left = stored(edges), None
+    while (now := edges.count()) != left and now:
+        left = now
+        edges = stored(
+            edges.join(edges.select(F.col("job").alias("parent")).distinct(), "parent", "left_semi")
+            .join(edges.select(F.col("parent").alias("job")).distinct(), "job", "left_semi").select("job", "parent"))
+    return edges
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """``(job, cycle)``: jobs that can reach each other, named by the smallest of them.
+
+    On the edges that trimming leaves, every job takes the smallest name that can reach
+    it. The jobs that in turn reach the job of that name, without leaving those marked
+    alike, are its group. They are taken out, and the rest is searched again. A job that
+    only names itself is a group of one."""
+    looped = edges.where("job = parent").select("job").distinct()
+    core = _trimmed(edges.where("job != parent").distinct())
+    found = None
+    while not core.isEmpty():
+        marks = stored(node_list(core).withColumn("mark", F.col("job")))
+        changed = marks
+        while not changed.isEmpty():
+            offered = changed.withColumnRenamed("job", "parent").join(core, "parent").groupBy("job").agg(F.min("mark").alias("offer"))
+            marks = stored(marks.join(offered, "job", "left").select(
+                "job", F.least("mark", "offer").alias("mark"), F.coalesce(F.col("offer") < F.col("mark"), F.lit(False)).alias("moved")))
+            changed, marks = marks.where("moved").drop("moved"), marks.drop("moved")
+        of_job = marks.select("job", F.col("mark").alias("job_mark"))
+        of_parent = marks.select(F.col("job").alias("parent"), F.col("mark").alias("parent_mark"))
+        inside = core.join(of_job, "job").join(of_parent, "parent").where("job_mark = parent_mark")
+        links = inside.select(F.col("job").alias("src"), F.col("parent").alias("dst"))
+        group = stored(reach(marks.where("job = mark").select(F.col("job").alias("cycle"), "job"), links, "cycle").select("job", "cycle"))
+        found = group if found is None else found.union(group)
+        gone = group.select("job")
+        core = _trimmed(core.join(gone, "job", "left_anti").join(gone.withColumnRenamed("job", "parent"), "parent", "left_anti").select("job", "parent"))
+    if found is None:
+        return looped.withColumn("cycle", F.col("job"))
+    # a root that nothing leads back to is no cycle
+    groups = stored(found.join(found.groupBy("cycle").count().where("count > 1").select("cycle"), "cycle", "left_semi").select("job", "cycle"))
+    return groups.union(looped.join(groups, "job", "left_anti").withColumn("cycle", F.col("job")))
+
+
+def dependency_cycles(edges: DataFrame) -> DataFrame:
+    """Edges that lie on a cycle: ``job, parent, cycle, jobs, blocked_targets``.
+
+    ``cycle`` is the smallest job of the group that can reach each other, ``jobs`` their
+    number, and ``blocked_targets`` how many final jobs come after them and so have no
+    critical path."""
+    edges = stored(edges)
+    groups = stored(cycle_groups(edges))
+    links = edges.select(F.col("parent").alias("src"), F.col("job").alias("dst"))
+    # one member reaches whatever its group reaches
+    after = reach(groups.where("job = cycle").select("cycle", "job"), links, "cycle")
+    blocked = after.join(final_jobs(edges), "job", "left_semi").groupBy("cycle").agg(F.count("*").alias("blocked_targets"))
+    sizes = groups.groupBy("cycle").agg(F.count("*").alias("jobs"))
+    return (
+        edges.join(groups, "job").join(groups.select(F.col("job").alias("parent"), F.col("cycle").alias("_other")), "parent")
+        .where("cycle = _other").join(sizes, "cycle").join(blocked, "cycle", "left")
+        .select("job", "parent", "cycle", "jobs", F.coalesce("blocked_targets", F.lit(0)).alias("blocked_targets"))
+    )
+
+
+def longest_tails(closure: DataFrame, edges: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(target, job, tail)``: the largest total of weights from each job of an acyclic
+    closure down to its target, both included.
+
+    All targets at once: a job is settled when all its children in the closure are."""
+    members = closure.select("target", "job")
+    links = stored(
+        members.join(edges, "job").join(weights.select(F.col("job").alias("parent"), "weight"), "parent")
+        .select("target", "job", "parent", "weight"))
+    children = stored(links.groupBy("target", F.col("parent").alias("job")).agg(F.count("*").alias("children")))
+    frontier = stored(
+        members.where("target = job").join(weights.select("job", "weight"), "job").select("target", "job", F.col("weight").alias("tail")))
+    settled, pending = [frontier], None
+    while not frontier.isEmpty():
+        reached = frontier.join(links, ["target", "job"]).select(
+            "target", F.col("parent").alias("job"), (F.col("tail") + F.col("weight")).alias("tail"), F.lit(1).cast("bigint").alias("done"))
+        merged = reached if pending is None else pending.unionByName(reached)
+        merged = stored(
+            merged.groupBy("target", "job").agg(F.max("tail").alias("tail"), F.sum("done").alias("done")).join(children, ["target", "job"]))
+        frontier = merged.where("done = children").select("target", "job", "tail")
+        pending = merged.where("done < children").select("target", "job", "tail", "done")
+        settled.append(frontier)
+    every = settled[0]
+    for some in settled[1:]:
+        every = every.unionByName(some)
+    return every
+
+
+def job_slack(edges: DataFrame, weights: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(target, job, through, slack)``: the heaviest path to each target that leads through
+    each of its upstream jobs, and how far it stays below the critical path.
+
+    The heaviest way from a source to a job is the same for all targets; the way from
+    the job on is found per target. Targets behind a cycle give no rows."""
+    edges, weights = stored(edges), stored(weights.select("job", "weight"))
+    heads = stored(longest_paths(edges, weights).select("job", F.col("total").alias("head")))
+    closure = stored(upstream_closure(edges, targets.join(heads, "job", "left_semi")))
+    tails = longest_tails(closure, edges, weights)
+    totals = heads.select(F.col("job").alias("target"), F.col("head").alias("total"))
+    through = F.col("head") + F.col("tail") - F.col("weight")
+    return tails.join(heads, "job").join(weights, "job").join(totals, "target").select(
+        "target", "job", through.alias("through"), F.greatest(F.round(F.col("total") - through, 6), F.lit(0.0)).alias("slack"))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from runlens.functions.dates import leading_date
 from runlens.functions.numeric import nan_to_null
-from runlens.operators import anomalies, diagnostics, exports, graph, measurements, reports, runs
-from runlens.plans import cost, delays
+from runlens.operators import (
+    anomalies, attribution, diagnostics, exports, graph, logs, measurements, nights, queueing, reports, runs,
+)
+from runlens.plans import cost, delays, history
 from runlens.session import new_work_dir
 from runlens.sources import files
 from runlens.sources.store import load_measurements as store_measurements
@@ -369,3 +371,64 @@ def export_dependency_map(spark: SparkSession, d: str) -> DataFrame:
 
 def job_rerun_cost(spark: SparkSession, d: str) -> DataFrame:
     return runs.job_rerun_cost(_runs(spark, d))
+
+
+# Causes of slow nights ------------------------------------------------------
+
+def slow_batch_attribution(spark: SparkSession, d: str) -> DataFrame:
+    return attribution.slow_batch_attribution(_rows(spark, d), cost.batch_stage(_calc(spark, d))[0])
+
+
+def flagged_instrument_history(spark: SparkSession, d: str) -> DataFrame:
+    flagged = anomalies.flagged_pairs(anomalies.batch_anomalies(_batches(spark, d)))
+    return attribution.flagged_instrument_history(
+        _rows(spark, d), measurements.instrument_extract_rows(read_table(spark, d, "instrument_data")), flagged)
+
+
+def cpu_level_shifts(spark: SparkSession, d: str) -> DataFrame:
+    return attribution.cpu_level_shifts(_rows(spark, d))
+
+
+def slow_nights(spark: SparkSession, d: str) -> DataFrame:
+    return nights.slow_nights(anomalies.batch_anomalies(_batches(spark, d)), _runs(spark, d))
+
+
+def job_run_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return nights.job_run_gaps(_edges(spark, d), _runs(spark, d))
+
+
+def running_jobs(spark: SparkSession, d: str) -> DataFrame:
+    return nights.running_jobs(delays.newest_exports(read_table(spark, d, "run_exports")), _edges(spark, d))
+
+
+def failed_run_logs(spark: SparkSession, d: str) -> DataFrame:
+    return logs.failed_run_logs(read_table(spark, d, "run_exports"), read_table(spark, d, "job_logs"))
+
+
+def error_outbreaks(spark: SparkSession, d: str) -> DataFrame:
+    return logs.error_outbreaks(read_table(spark, d, "job_logs"))
+
+
+def dependency_cycles(spark: SparkSession, d: str) -> DataFrame:
+    return graph.dependency_cycles(_edges(spark, d))
+
+
+def job_slack(spark: SparkSession, d: str) -> DataFrame:
+    edges = _edges(spark, d)
+    return graph.job_slack(edges, runs.node_weights(graph.node_list(edges), _runs(spark, d)), graph.final_jobs(edges))
+
+
+def critical_path_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.critical_path_history(read_table(spark, d, "job_definitions"), read_table(spark, d, "run_exports"))
+
+
+def dependency_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.dependency_history(read_table(spark, d, "dependency_snapshots"), read_table(spark, d, "job_definitions"))
+
+
+def queue_blockers(spark: SparkSession, d: str) -> DataFrame:
+    return queueing.queue_blockers(read_table(spark, d, "scheduler_runs"))
+
+
+def finish_time_breakdown(spark: SparkSession, d: str) -> DataFrame:
+    return queueing.finish_time_breakdown(read_table(spark, d, "scheduler_runs"), _edges(spark, d))
