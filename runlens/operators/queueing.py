@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.dates import seconds_between
-from runlens.operators.graph import final_jobs
+from runlens.operators.graph import final_jobs, node_list
 from runlens.operators.nights import night_of
+from runlens.operators.runs import BASELINE_RUNS
 from runlens.session import stored
 
 
+def _micros(time: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
 def latest_time(runs: DataFrame):
     """The latest time anywhere in the run records."""
     return runs.agg(F.max(F.greatest("eligible_time", "start_time", "end_time"))).first()[0]
@@ -26,13 +31,9 @@ def queue_blockers(runs: DataFrame) -> DataFrame:
     first, so that a machine that runs everything is spread over its days."""
     now = F.lit(latest_time(runs)).cast("timestamp_ntz")
     micros = "decimal(19,0)"
-
-    def at(column):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), column)
-
     placed = runs.where("machine is not null and start_time is not null").select(
-        "machine", "job", at(F.col("eligible_time")).alias("queued"), at(F.col("start_time")).alias("begin"),
-        at(F.coalesce("end_time", now)).alias("end"))
+        "machine", "job", _micros(F.col("eligible_time")).alias("queued"), _micros(F.col("start_time")).alias("begin"),
+        _micros(F.coalesce("end_time", now)).alias("end"))
     zero = F.lit(0).cast("bigint")
     queues = placed.where("queued < begin").select("machine", F.explode(F.array(
         F.struct(F.col("queued").alias("at"), F.lit(1).cast("bigint").alias("open")),
@@ -93,3 +94,62 @@ def finish_time_breakdown(runs: DataFrame, edges: DataFrame) -> DataFrame:
         "night", "target", (F.row_number().over(from_first) - 1).cast("int").alias("pos"), "run_id", "job",
         F.coalesce(seconds_between("ended", "eligible"), F.lit(0.0)).alias("condition_wait"),
         seconds_between("eligible", "start_time").alias("queue_wait"), seconds_between("start_time", "end_time").alias("run_seconds"))
+
+
+def job_states(runs: DataFrame, jobs: DataFrame, now: Column, baseline_runs: int = BASELINE_RUNS) -> DataFrame:
+    """``(job, state, known_end, usual)`` of every job tonight: ``ended``, ``running`` or ``pending``.
+
+    ``usual`` is the mean duration of the newest ended runs in whole seconds. ``known_end``
+    is when a run ended or should end, in microseconds; null while pending."""
+    usable = runs.where("start_time is not null and (end_time is null or end_time >= start_time)")
+    order = Window.partitionBy("job").orderBy(F.col("start_time").desc(), F.col("run_id").desc())
+    usual = usable.where("end_time is not null").withColumn("_newest", F.row_number().over(order)).where(
+        F.col("_newest") <= baseline_runs).groupBy("job").agg(F.floor(F.avg(seconds_between("start_time", "end_time"))).alias("usual"))
+    newest = usable.groupBy("job").agg(F.max(F.struct("start_time", "run_id", "end_time")).alias("last"))
+    tonight = night_of("last.start_time") == night_of(now)
+    state = F.when(tonight & F.col("last.end_time").isNotNull(), "ended").when(tonight, "running").otherwise("pending")
+    known = jobs.join(usual, "job", "left").join(newest, "job", "left").select(
+        "job", state.alias("state"), F.coalesce("usual", F.lit(0)).alias("usual"), "last")
+    due = F.greatest(_micros(now), _micros(F.col("last.start_time")) + F.col("usual") * 1_000_000)
+    return known.select("job", "state", "usual", F.when(F.col("state") == "ended", _micros(F.col("last.end_time")))
+                        .when(F.col("state") == "running", due).alias("known_end"))
+
+
+def finish_forecast(runs: DataFrame, edges: DataFrame) -> DataFrame:
+    """When each final job will end tonight, and which job holds it up.
+
+    A pending job begins once all its parents have ended, and takes its usual time. The
+    holder is found by going from a pending job to the parent expected last, until a job
+    runs already or waits for none. Targets behind a cycle get nulls.
+
+    One pass over the graph: a job is forecast when all its parents are."""
+    now = F.lit(latest_time(runs)).cast("timestamp_ntz")
+    edges = stored(edges.select("job", "parent").distinct())
+    states = stored(job_states(runs, node_list(edges), now))
+    parents = stored(edges.groupBy("job").agg(F.count("*").alias("parents")))
+
+    def forecast(jobs: DataFrame) -> DataFrame:
+        """``jobs`` has the latest end of the parents, and the one not ended that is expected last."""
+        pending = F.col("state") == "pending"
+        end = F.coalesce("known_end", F.greatest(_micros(now), F.col("latest")) + F.col("usual") * 1_000_000)
+        holder = F.when(pending, F.coalesce("awaited.holder", "job")).when(F.col("state") == "running", F.col("job"))
+        return jobs.select("job", "state", end.alias("end"), holder.alias("holder"))
+
+    awaited = "struct<less:bigint,parent:string,holder:string>"
+    frontier = stored(forecast(states.join(parents, "job", "left_anti").select(
+        "*", F.lit(None).cast("bigint").alias("latest"), F.lit(None).cast(awaited).alias("awaited"))))
+    done, waiting = frontier, None
+    while not frontier.isEmpty():
+        told = frontier.withColumnRenamed("job", "parent").join(edges, "parent").select(
+            "job", F.col("end").alias("latest"), F.lit(1).cast("bigint").alias("heard"),
+            F.when(F.col("state") != "ended", F.struct((-F.col("end")).alias("less"), "parent", "holder")).cast(awaited).alias("awaited"))
+        told = told if waiting is None else waiting.unionByName(told)
+        told = stored(told.groupBy("job").agg(F.max("latest").alias("latest"), F.sum("heard").alias("heard"), F.min("awaited").alias("awaited"))
+                      .join(parents, "job"))
+        frontier = stored(forecast(told.where("heard = parents").join(states, "job")))
+        waiting = told.where("heard < parents").drop("parents")
+        done = done.union(frontier)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return final_jobs(edges).join(done, "job", "left").select(
+        F.col("job").alias("target"), F.timestamp_add("MICROSECOND", F.col("end"), epoch).alias("expected_end"), "state",
+        F.col("holder").alias("held_by"), F.col("state").isNull().alias("cyclic"))

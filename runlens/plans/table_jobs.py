@@ -432,3 +432,7 @@ def queue_blockers(spark: SparkSession, d: str) -> DataFrame:
 
 def finish_time_breakdown(spark: SparkSession, d: str) -> DataFrame:
     return queueing.finish_time_breakdown(read_table(spark, d, "scheduler_runs"), _edges(spark, d))
+
+
+def finish_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return queueing.finish_forecast(read_table(spark, d, "scheduler_runs"), _edges(spark, d))
