@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runlens.functions.dates import weekday_name
 from runlens.functions.numeric import safe_ratio
 from runlens.operators.measurements import BATCH_KEYS
+from runlens.session import stored
 
 
 def cpu_trend_fit(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
@@ -20,8 +21,8 @@ def cpu_trend_fit(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFram
 
     Two passes: the line comes from Spark's regression aggregates (merged
     map-side), then the residuals are measured against it. The line table has
-    one row per slice, so joining it back is a broadcast once adaptive
-    execution has measured it; measuring real residuals keeps sigma exact for
+    one row per slice and is stored first, so Spark knows that it is small and
+    need not shuffle the rows to join it; measuring real residuals keeps sigma exact for
     near-perfect fits, where a one-pass moment formula would cancel."""
     keys = list(keys)
     x, y = F.col("num_calls").cast("double"), F.col("cpu_time")
@@ -38,11 +39,11 @@ def cpu_trend_fit(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFram
         .where(F.col("m") >= 2)
     )
     flat = F.col("_slope").isNull() | (F.col("_vx") == 0)
-    line = line.select(
+    line = stored(line.select(
         *keys, "m",
         F.when(flat, F.lit(0.0)).otherwise(F.col("_slope")).alias("slope"),
         F.when(flat, F.col("_ybar")).otherwise(F.col("_icpt")).alias("intercept"),
-    )
+    ))
     residual = y - (F.col("intercept") + F.col("slope") * x)
     spread = complete.join(line, keys).groupBy(*keys).agg(F.stddev_samp(residual).alias("sigma"))
     return line.join(spread, keys).select(*keys, "m", "slope", "intercept", "sigma")
@@ -51,6 +52,7 @@ def cpu_trend_fit(rows: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFram
 def cpu_trend_bands(rows: DataFrame, fit: DataFrame, keys: Sequence[str] = BATCH_KEYS) -> DataFrame:
     """Fitted CPU and the two- and three-sigma bands for every row of a fitted
     slice; NULL where ``num_calls`` is NULL. The fit has one row per slice."""
+    fit = stored(fit)
     fitted = F.col("intercept") + F.col("slope") * F.col("num_calls")
     return (
         rows.join(fit, list(keys), "inner")

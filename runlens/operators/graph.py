@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from runlens.session import checkpointed, stored
 
+#: Steps of a walk after which the pairs found so far are stored together.
+MERGED_ROUNDS = 8
+
 
 def graph_edges(job_dependencies: DataFrame) -> DataFrame:
     """Distinct ``(job, parent)`` edges exactly as stored."""
@@ -66,6 +69,8 @@ def reach(seeds: DataFrame, links: DataFrame, root: str) -> DataFrame:
         reached = frontier.join(links, frontier["job"] == links["src"]).select(root, F.col("dst").alias("job")).distinct()
         frontier = stored(reached.join(found.select(root, "job"), [root, "job"], "left_anti").withColumn("depth", F.lit(depth)))
         found = found.unionByName(frontier)
+        if depth % MERGED_ROUNDS == 0:
+            found = stored(found)
     return found
 
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.dates import parse_timestamp_text
+from runlens.functions.dates import night_of, parse_timestamp_text
 from runlens.operators.exports import first_seen_runs, parse_run_history, run_blocks
-from runlens.operators.nights import night_of
 
 LOG_SUFFIX = "_logs.txt"
 #: The time at the start of a log line.

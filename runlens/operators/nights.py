@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.dates import seconds_between
+from runlens.functions.dates import night_of, seconds_between
 from runlens.operators.exports import run_blocks
 from runlens.operators.graph import final_jobs, reach
 from runlens.operators.runs import BASELINE_RUNS
 
 
-def night_of(time: Column | str) -> Column:
-    """The date on which a night began: a night lasts from noon to noon."""
-    return F.to_date((F.col(time) if isinstance(time, str) else time) - F.expr("INTERVAL 12 HOURS"))
-
-
 def _newest_first(time: str) -> Column:
     """A number that falls as a time grows, so that a minimum picks the latest."""
     return F.timestamp_diff("MICROSECOND", F.col(time), F.lit("9999-01-01").cast("timestamp_ntz"))

@@ -1,11 +1,10 @@
 """Per-group quantiles: exact with linear interpolation, or approximate.
 
 Exact quantiles are computed from a histogram of distinct values per group:
-partial aggregation collapses repeated values before the shuffle, and the
-running count per group then runs over distinct values only. The work of the
-largest task is bounded by the number of distinct values in a group (for
-integer call counts, a few hundred), not by the number of rows, and Spark's
-sort and window operators spill instead of holding a group in memory.
+partial aggregation collapses repeated values before the shuffle. The values of a
+group are counted by range first (about 45 ranges from a value to its double). These few counts
+tell which range holds the quantile, and only the values in it are sorted. So a
+group is spread over many tasks, however many distinct values it has.
 
 Interpolation follows the usual definition: among the ``m`` sorted non-null
 values, position ``q * (m - 1)`` (0-based); between two order statistics the
@@ -16,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.session import stored
+
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     quantiles: Mapping[str, float]) -> DataFrame:
@@ -44,38 +45,52 @@ def exact_quantiles_of(df: DataFrame, keys: Sequence[str],
         F.struct(F.lit(i).alias("m"), F.col(col).cast("double").alias("v"))
         for i, (col, _) in enumerate(spec.values())
     ])).alias("_s")).select(*keys, "_s.m", "_s.v")
-    hist = stacked.groupBy(*keys, "m", "v").agg(F.count("*").alias("_n"))
+    hist = stacked.groupBy(*keys, "m", "v").agg(F.count("*").alias("_n")).withColumn("_range", value_range(F.col("v")))
+    nonnull = F.when(F.col("_range").isNotNull(), F.col("_n")).otherwise(0)
     series = Window.partitionBy(*keys, "m")
-    running = series.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    nonnull = F.when(F.col("v").isNotNull(), F.col("_n")).otherwise(0)
-    hist = (
-        hist.withColumn("_upto", F.sum(nonnull).over(running))
-        .withColumn("_m", F.sum(nonnull).over(series))
-        .withColumn("_all", F.sum("_n").over(series))
-    )
     q = F.lit(None).cast("double")
     for i, (_, qi) in enumerate(spec.values()):
         q = F.when(F.col("m") == i, F.lit(float(qi))).otherwise(q)
-    pos = q * (F.col("_m") - 1)
-    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-    below = F.col("_upto") - nonnull
-    hit_lo = F.col("v").isNotNull() & (below <= lo_rank) & (lo_rank < F.col("_upto"))
-    hit_hi = F.col("v").isNotNull() & (below <= hi_rank) & (hi_rank < F.col("_upto"))
-    hist = (
-        hist.withColumn("_lo", F.when(hit_lo, F.col("v")))
-        .withColumn("_hi", F.when(hit_hi, F.col("v")))
-        .withColumn("_frac", F.when(F.col("_m") > 0, pos - lo_rank))
+    ranges = (
+        hist.groupBy(*keys, "m", "_range").agg(F.sum(nonnull).alias("_own"), F.sum("_n").alias("_with_null"))
+        .withColumn("_upto", F.sum("_own").over(series.orderBy(F.col("_range").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_m", F.sum("_own").over(series)).withColumn("_all", F.sum("_with_null").over(series))
+        .withColumn("_pos", q * (F.col("_m") - 1))
+        .withColumn("_below", F.col("_upto") - F.col("_own"))
     )
+    ranges = stored(ranges)
+    lo_rank, hi_rank = F.floor("_pos"), F.ceil("_pos")
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_below") <= rank) & (rank < F.col("_upto"))
+
+    # one or two ranges per group and measure
+    wanted = ranges.where(F.col("_range").isNotNull() & (holds(lo_rank) | holds(hi_rank))).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("m").alias("_of"), F.col("_range").alias("_in"), "_pos", F.col("_below").alias("_before"))
+    same = (F.col("m") == F.col("_of")) & (F.col("_range") == F.col("_in"))
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    within = Window.partitionBy(*keys, "m", "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    found = hist.join(wanted, same).withColumn("_upto", F.col("_before") + F.sum("_n").over(within)).withColumn("_below", F.col("_upto") - F.col("_n"))
+    found = found.select(*keys, "m", F.when(holds(lo_rank), F.col("v")).alias("_lo"), F.when(holds(hi_rank), F.col("v")).alias("_hi"),
+                         (F.col("_pos") - lo_rank).alias("_frac"), F.lit(None).cast("bigint").alias("_all"))
+    empty = F.lit(None).cast("double")
+    both = found.union(ranges.select(*keys, "m", empty, empty, empty, "_all"))
     aggs = [F.max(F.when(F.col("m") == 0, F.col("_all"))).alias(rows_name)]
     for i, name in enumerate(names):
         aggs += [F.max(F.when(F.col("m") == i, F.col(c))).alias(f"_{c}_{i}") for c in ("_lo", "_hi", "_frac")]
-    out = hist.groupBy(*keys).agg(*aggs)
+    out = both.groupBy(*keys).agg(*aggs)
     for i, name in enumerate(names):
         lo, hi, frac = F.col(f"__lo_{i}"), F.col(f"__hi_{i}"), F.col(f"__frac_{i}")
         out = out.withColumn(name, F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)))
     return out.select(*keys, rows_name, *names)
 
 
+def value_range(value: Column) -> Column:
+    """A whole number that never falls as the value grows; null for null."""
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * 64)).cast("int")
+
+
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      quantiles: Mapping[str, float], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles from Spark's mergeable sketch: each result is an

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.dates import seconds_between
+from runlens.functions.dates import night_of, seconds_between
 from runlens.operators.graph import final_jobs, node_list
-from runlens.operators.nights import night_of
 from runlens.operators.runs import BASELINE_RUNS
 from runlens.session import stored
 

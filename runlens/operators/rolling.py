@@ -8,17 +8,13 @@ flagged when ``round(z, 9) > threshold`` (rounding keeps a z of exactly 2 from
 being decided by float noise). Rows with a NULL series key get NULL statistics
 and no flag.
 
-Skew. A plain window sends a whole series to one task, which is fine for a
-batch series (one row per day) but not for an instrument that holds a tenth of
-all measurements. With ``chunk_by``, series longer than ``hot_rows`` are found
-first (a count per series, reduced map-side before its shuffle). Those hot
-series are cut into chunks along columns that are non-decreasing in the
-series order (for example the business date); every chunk receives the
-``window - 1`` rows that precede it as a halo, and the window then runs per
-(series, chunk). The halo is found from each chunk's last ``window - 1`` rows,
-a table whose size per series is bounded by the number of chunks. All other
-series take the plain window, so ordinary data is shuffled once. The default
-threshold can be set per session with the ``runlens.hotSeriesRows`` setting.
+Skew. A window sends a whole series to one task, which is fine for a batch series (one
+row per day) but not for an instrument that holds a tenth of all measurements. With
+``chunk_by``, columns that don't fall along the series (for example the business date),
+a series is cut into chunks of about ``chunk_rows`` rows, and each chunk gets the
+``window - 1`` rows before it as a halo. Only series longer than one chunk have borders
+to look up; their list is stored first, so it is small and known to be so when the rows
+are joined with it. All rows then go through one window per series and chunk.
 """
 
 from __future__ import annotations
@@ -28,11 +24,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.session import stored
+
 # Output names for one metric: (median, deviation, z, flag); None skips a column.
 Outputs = tuple[str | None, str | None, str | None, str | None]
 
-HOT_SERIES_ROWS = 1_000_000
-HOT_SERIES_SETTING = "runlens.hotSeriesRows"
+#: Rows of a series that one task works through, about.
+CHUNK_ROWS = 1_000_000
 
 _PART = "_rz_part"
 _HALO = "_rz_halo"
@@ -64,25 +62,14 @@ def rolling_zscores(
     min_periods: int = 3,
     threshold: float = 2.0,
     chunk_by: Sequence[str] | None = None,
-    hot_rows: int | None = None,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Add rolling statistics for every metric column in ``metrics`` over one
     shared window spec (one shuffle and one sort for all metrics)."""
     keys, order = list(keys), list(order)
     if not chunk_by:
         return _plain(df, metrics, keys, order, window, min_periods, threshold)
-    if hot_rows is None:
-        hot_rows = int(df.sparkSession.conf.get(HOT_SERIES_SETTING, str(HOT_SERIES_ROWS)))
-    key_ok = F.lit(True)
-    for k in keys:
-        key_ok = key_ok & F.col(k).isNotNull()
-    # Hot series: at most (rows / hot_rows) keys. Adaptive execution broadcasts
-    # this list once measured; rows with a NULL key never match it.
-    hot = df.where(key_ok).groupBy(*keys).agg(F.count("*").alias("_rz_n")).where(F.col("_rz_n") > hot_rows).select(*keys)
-    cold = _plain(df.join(hot, keys, "left_anti"), metrics, keys, order, window, min_periods, threshold)
-    heavy = _chunked(df.join(hot, keys, "left_semi"), metrics, keys, order, list(chunk_by),
-                     window, min_periods, threshold)
-    return cold.unionByName(heavy.select(*cold.columns))
+    return _chunked(df, metrics, keys, order, list(chunk_by), window, min_periods, threshold, chunk_rows or CHUNK_ROWS)
 
 
 def _plain(df, metrics, keys, order, window, min_periods, threshold):
@@ -94,20 +81,26 @@ def _plain(df, metrics, keys, order, window, min_periods, threshold):
     return df.select("*", *cols)
 
 
-def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold):
+def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold, chunk_rows):
     values = list(metrics)
     carried = list(dict.fromkeys(keys + order + values))
     key_ok = F.lit(True)
     for k in keys:
         key_ok = key_ok & F.col(k).isNotNull()
-    part = F.struct(*[F.col(c) for c in chunk_by])
-
     keyed = df.where(key_ok)
-    # 1. The last window-1 rows of every (series, chunk). The row_number filter
-    #    becomes a group limit that runs before the shuffle.
+
+    # 1. Chunk numbers along each long series; all other series are chunk 0.
+    long = stored(keyed.groupBy(*keys).agg(F.count("*").alias("_rz_n")).where(F.col("_rz_n") > chunk_rows).select(*keys))
+    place = list(dict.fromkeys(keys + chunk_by))
+    earlier = Window.partitionBy(*keys).orderBy(*chunk_by).rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(
+        keyed.join(long, keys, "left_semi").groupBy(*place).agg(F.count("*").alias("_rz_n"))
+        .select(*place, F.floor(F.coalesce(F.sum("_rz_n").over(earlier), F.lit(0)) / chunk_rows).alias(_PART)))
+    #    The last window-1 rows of every chunk. The row_number filter becomes a
+    #    group limit that runs before the shuffle.
     last_first = Window.partitionBy(*keys, _PART).orderBy(*[F.col(c).desc() for c in order])
     tails = (
-        keyed.select(*carried, part.alias(_PART))
+        keyed.select(*carried, *[c for c in chunk_by if c not in carried]).join(parts, place).select(*carried, _PART)
         .withColumn("_rz_rn", F.row_number().over(last_first))
         .where(F.col("_rz_rn") < window)
         .drop("_rz_rn")
@@ -125,7 +118,7 @@ def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold)
         .select(*keys, _PART, *[F.col(f"_rz_row.{c}").alias(c) for c in rest])
         .withColumn(_HALO, F.lit(True))
     )
-    body = keyed.withColumn(_PART, part).withColumn(_HALO, F.lit(False))
+    body = keyed.join(parts, place, "left").select(*keyed.columns, F.coalesce(_PART, F.lit(0)).alias(_PART), F.lit(False).alias(_HALO))
     stacked = body.unionByName(halo, allowMissingColumns=True)
     w = Window.partitionBy(*keys, _PART).orderBy(*order).rowsBetween(-(window - 1), 0)
     cols = [c for m, out in metrics.items() for c in _stats(m, w, out, min_periods, threshold, F.lit(True))]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.dates import seconds_between
+from runlens.functions.dates import night_of, seconds_between
 
 BASELINE_RUNS = 10
 TOP_JOBS = 50
@@ -104,16 +104,12 @@ FAILED_STATUSES = ("FAILURE", "TERMINATED")
 
 
 def job_rerun_cost(runs: DataFrame) -> DataFrame:
-    """Per job: runs, failed runs (``FAILURE`` or ``TERMINATED``), reruns (runs
-    that start after a failed run of the same job on the same day), seconds
-    spent in failed runs, all seconds, and the failed share of the time.
-
-    The only window partitions by (job, day of start), a handful of runs."""
-    failed = F.col("status").isin(*FAILED_STATUSES)
-    day = Window.partitionBy("job", F.to_date("start_time")).orderBy("start_time", "end_time").rowsBetween(
-        Window.unboundedPreceding, -1)
-    tagged = runs.withColumn("_failed", F.coalesce(failed, F.lit(False))).withColumn(
-        "_rerun", F.coalesce(F.max(F.col("_failed").cast("int")).over(day) == 1, F.lit(False)))
+    """Per job: runs, failed runs (``FAILURE`` or ``TERMINATED``), reruns (runs that
+    directly follow a failed one in the same night, from noon to noon), seconds
+    spent in failed runs, all seconds, and the failed share of the time."""
+    night = Window.partitionBy("job", night_of("start_time")).orderBy("start_time", "end_time", "duration_seconds", "status")
+    tagged = runs.withColumn("_failed", F.coalesce(F.col("status").isin(*FAILED_STATUSES), F.lit(False))).withColumn(
+        "_rerun", F.coalesce(F.lag("_failed").over(night), F.lit(False)))
     per_job = tagged.groupBy("job").agg(
         F.count("*").alias("runs"),
         F.count_if("_failed").alias("failed_runs"),

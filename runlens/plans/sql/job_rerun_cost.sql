@@ -1,11 +1,11 @@
--- Failed runs, same-day reruns after a failure, and seconds lost per job.
+-- Failed runs, runs that directly follow a failed one of the night, and seconds lost per job.
 WITH runs AS (SELECT DISTINCT * FROM job_runs),
 tagged AS (
     SELECT *, coalesce(status IN ('FAILURE', 'TERMINATED'), false) AS failed FROM runs
 ),
 marked AS (
-    SELECT *, coalesce(max(failed::INT) OVER (PARTITION BY job, CAST(start_time AS DATE) ORDER BY start_time, end_time
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 1, false) AS rerun
+    SELECT *, coalesce(lag(failed) OVER (PARTITION BY job, CAST(start_time - INTERVAL 12 HOURS AS DATE)
+                       ORDER BY start_time, end_time, duration_seconds NULLS FIRST, status NULLS FIRST), false) AS rerun
     FROM tagged
 )
 SELECT job, count(*)::BIGINT AS runs, count(*) FILTER (WHERE failed)::BIGINT AS failed_runs,

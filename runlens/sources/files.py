@@ -1,9 +1,8 @@
 """CSV, JSON and text files: metrics and run CSVs, export and log files,
 adjacency-map documents, and the dependency files the crawler writes.
 
-Writers never gather a dataset into one task: JSON documents are written one
-object per line, and every line carries its own key (a job or a crawl root),
-so output is written by as many tasks as the data has partitions.
+Writers never gather a dataset into one task: output is written by as many tasks as
+the data has partitions, and what belongs to one crawl root goes to a folder of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +12,10 @@ from pyspark.sql import functions as F
 
 from runlens.functions.dates import leading_date, weekday_name
 from runlens.schemas import ADJACENCY, JOB_RUNS
+from runlens.session import stored
 
+#: What a quoted empty CSV field is read as, to tell it from a missing one.
+QUOTED_EMPTY = "\u0001"
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 RUN_CSV_COLUMNS = ("job", "start_time", "end_time", "duration_seconds")
 
@@ -50,7 +52,8 @@ def read_metrics_csv(spark: SparkSession, path: str, date_col: str = "eodDate")
 
 
 def write_runs_csv(runs: DataFrame, path: str) -> str:
-    """Write runs as headed CSV: ``job,start_time,end_time,duration_seconds``."""
+    """Write runs as headed CSV: ``job,start_time,end_time,duration_seconds``. Empty text
+    is quoted, null is not."""
     (
         runs.select(*RUN_CSV_COLUMNS)
         .write.mode("overwrite")
@@ -65,8 +68,10 @@ def write_runs_csv(runs: DataFrame, path: str) -> str:
 
 def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed run CSV into the typed run table; ``status`` is NULL when
-    the file has no such column. Columns bind by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    the file has no such column. Columns bind by name. A quoted empty field is
+    empty text, any other empty field is NULL."""
+    raw = spark.read.option("header", True).option("inferSchema", False).option("emptyValue", QUOTED_EMPTY).csv(path)
+    raw = raw.replace(QUOTED_EMPTY, "")
     from runlens.functions.dates import parse_timestamp_text
 
     def ts(c):
@@ -153,33 +158,23 @@ def write_dependency_files(edges: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_crawl_files(rows: DataFrame, out_dir: str) -> None:
-    """Write a crawl's results per root: ``jobs`` (root, job), ``map``
-    (root, ``job: p1 p2``) and ``edges`` (root, ``parent child``), as
-    tab-separated text with the root first on every line."""
-    visited = rows.select("root", "job").distinct()
-    visited.select(F.concat_ws("\t", "root", "job").alias("value")).write.mode("overwrite").text(f"{out_dir}/jobs")
-    lines = (
-        rows.groupBy("root", "job")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "parent"))).alias("_p"))
-        .select("root", F.concat(F.col("job"), F.lit(":"),
-                                 F.array_join(F.transform(F.filter("_p", lambda s: s["parent"].isNotNull()),
-                                                          lambda s: F.concat(F.lit(" "), s["parent"])), ""))
-                .alias("line"))
-    )
-    lines.select(F.concat_ws("\t", "root", "line").alias("value")).write.mode("overwrite").text(f"{out_dir}/map")
-    (
-        rows.where(F.col("parent").isNotNull())
-        .select(F.concat_ws("\t", "root", F.concat_ws(" ", "parent", "job")).alias("value"))
-        .write.mode("overwrite").text(f"{out_dir}/edges")
-    )
+    """Write a crawl's results as text, in one folder ``root=<name>`` per root: ``jobs``
+    (one name per line), ``map`` (``job: p1 p2``) and ``edges`` (``parent child``)."""
+    rows = stored(rows)
+    _write_per_root(rows.select("root", F.col("job").alias("value")).distinct(), f"{out_dir}/jobs")
+    lines = rows.groupBy("root", "job").agg(F.sort_array(F.collect_list(F.when(F.col("parent").isNotNull(), F.struct("pos", "parent")))).alias("_p"))
+    named = F.array_join(F.transform("_p", lambda s: F.concat(F.lit(" "), s["parent"])), "")
+    _write_per_root(lines.select("root", F.concat(F.col("job"), F.lit(":"), named).alias("value")), f"{out_dir}/map")
+    _write_per_root(rows.where(F.col("parent").isNotNull()).select("root", F.concat_ws(" ", "parent", "job").alias("value")), f"{out_dir}/edges")
 
 
 def write_root_maps(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per crawl root, ``{"root": ..., "map": {job: [parents]}}``,
-    one per line. A root's map holds only its own upstream closure."""
-    (
-        rows.groupBy("root")
-        .agg(F.map_from_entries(F.collect_list(F.struct("job", "parents"))).alias("map"))
-        .select(F.to_json(F.struct("root", "map")).alias("value"))
-        .write.mode("overwrite").text(path)
-    )
+    """Write per root one JSON object from job to parent list, in a folder ``root=<name>``.
+    It holds only the root's own upstream closure."""
+    _write_per_root(
+        rows.groupBy("root").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("job", "parents")))).alias("value")), path)
+
+
+def _write_per_root(lines: DataFrame, path: str) -> None:
+    """One text file per root, unless a root has too many lines for one task."""
+    lines.select("root", "value").hint("rebalance", "root").write.mode("overwrite").partitionBy("root").text(path)

@@ -17,6 +17,7 @@ from runlens.functions.dates import business_date
 from runlens.functions.numeric import nan_to_null
 from runlens.operators.exports import definition_edges, first_seen_runs, parse_run_history
 from runlens.schemas import JOB_DEPENDENCIES, JOB_LOGS, JOB_RUNS
+from runlens.session import stored
 
 STORE_TABLES: dict[str, T.StructType] = {
     "job_runs": JOB_RUNS,
@@ -49,10 +50,16 @@ def _append(df: DataFrame, spark: SparkSession, store_dir: str, name: str) -> No
     df.select(*cols).write.mode("append").parquet(f"{store_dir}/{name}")
 
 
-def new_runs(parsed_runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Parsed runs whose ``(job, start_time)`` is not stored yet, one version per
-    key: the one from the earliest export."""
-    return first_seen_runs(parsed_runs).join(stored.select("job", "start_time"), ["job", "start_time"], "left_anti")
+def new_runs(parsed_runs: DataFrame, known: DataFrame) -> DataFrame:
+    """Parsed runs whose ``(job, start_time)`` is not in ``known`` yet, one version per
+    key: the one from the earliest export.
+
+    Only known runs between the first and the last parsed start are read. Each file of
+    the store covers the weeks of one load, so Parquet skips most of a long history."""
+    runs = stored(first_seen_runs(parsed_runs))
+    first, last = runs.agg(F.min("start_time"), F.max("start_time")).first()
+    between = F.col("start_time").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+    return runs.join(known.select("job", "start_time").where(between), ["job", "start_time"], "left_anti")
 
 
 def ingest_job_tables(spark: SparkSession, store_dir: str, run_exports: DataFrame,

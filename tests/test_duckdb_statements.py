@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 import runlens.plans
+from runlens.operators import rolling
 from runlens.plans import table_jobs
 from tests.compare import assert_same_bag, duckdb_result
 
@@ -26,13 +27,10 @@ def test_matches_duckdb_statement(spark, tables_root, name, dataset):
 
 
 @pytest.mark.parametrize("name", ["instrument_stage", "full_history_scan", "ts_anomalies"])
-def test_hot_series_path_matches_duckdb_statement(spark, tables_root, name):
-    """With a tiny threshold every instrument takes the chunked path."""
+def test_series_of_many_chunks_match_duckdb_statement(spark, tables_root, monkeypatch, name):
+    """With tiny chunks every instrument's series is cut."""
     tables_dir = os.path.join(tables_root, "odd")
-    spark.conf.set("runlens.hotSeriesRows", "3")
-    try:
-        got = getattr(table_jobs, name)(spark, tables_dir)
-        want = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
-        assert_same_bag(got, want, list(want.columns))
-    finally:
-        spark.conf.unset("runlens.hotSeriesRows")
+    monkeypatch.setattr(rolling, "CHUNK_ROWS", 3)
+    got = getattr(table_jobs, name)(spark, tables_dir)
+    want = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
+    assert_same_bag(got, want, list(want.columns))

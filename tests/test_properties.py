@@ -24,7 +24,7 @@ def _z(spark, values, a=1.0, b=0.0, chunked=False):
     rows = [("k", i, i // 3, None if v is None else a * v + b) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "key string, pos int, chunk int, x double")
     out = rolling_zscores(df, {"x": (None, None, "z", "flag")}, ["key"], ["pos"],
-                          chunk_by=["chunk"] if chunked else None, hot_rows=0)
+                          chunk_by=["chunk"] if chunked else None, chunk_rows=1)
     return [(r["z"], r["flag"]) for r in out.orderBy("pos").collect()]
 
 
