@@ -38,7 +38,7 @@ def test_rolling_last_row(spark, series, med, std, z, flag, chunked):
     rows = [("s", i, i // 2, float(v) if v is not None else None) for i, v in enumerate(series)]
     df = spark.createDataFrame(rows, "key string, pos int, chunk int, x double")
     out = rolling_zscores(df, {"x": ("med", "std", "z", "flag")}, keys=["key"], order=["pos"],
-                          chunk_by=["chunk"] if chunked else None, hot_rows=0)
+                          chunk_by=["chunk"] if chunked else None, chunk_rows=1)
     last = out.orderBy(F.col("pos").desc()).first()
     assert approx(last["med"], med) and approx(last["std"], std) and approx(last["z"], z)
     assert last["flag"] is flag
@@ -52,7 +52,7 @@ def test_chunked_rolling_matches_plain_window(spark):
     df = spark.createDataFrame(rows, "key string, d int, p int, x double")
     spec = {"x": ("med", "std", "z", "flag")}
     plain = rolling_zscores(df, spec, ["key"], ["d", "p"]).orderBy("key", "d", "p").collect()
-    split = rolling_zscores(df, spec, ["key"], ["d", "p"], chunk_by=["d"], hot_rows=10).orderBy("key", "d", "p").collect()
+    split = rolling_zscores(df, spec, ["key"], ["d", "p"], chunk_by=["d"], chunk_rows=10).orderBy("key", "d", "p").collect()
     assert len(plain) == len(split)
     for a, b in zip(plain, split):
         assert a["key"] == b["key"] and approx(a["med"], b["med"], 1e-12) and approx(a["z"], b["z"], 1e-12)
