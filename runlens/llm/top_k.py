@@ -120,13 +120,17 @@ def top_k(
 
     All vectors are dealt into shards with a ball tree each, the queries into blocks.
     A block first searches one shard. The k-th scores found there go along to all other
-    shards, which then skip most balls and return few candidates.
+    shards, which then skip most balls and return few candidates. Of equal vectors only
+    the rows with the ``k + 1`` smallest ids are searched: a query can return no others,
+    and a very common vector would otherwise tie with itself in every shard.
 
     Short vectors count as if they ended in zeros. Of rows that repeat an id, each one
     is a candidate and a query. An empty table gives no rows.
     """
     whole = stored(whole_vectors(vectors, id_column, vector_column, scale))
-    rows, width = whole.agg(F.count("*"), F.max(F.size("vector"))).first()
+    equal = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+    useful = stored(whole.withColumn("place", F.dense_rank().over(equal)).where(F.col("place") <= k + 1).drop("place"))
+    rows, width = useful.agg(F.count("*"), F.max(F.size("vector"))).first()
     shards = max(1, -(-rows // SHARD_ROWS))
 
     def packed(number_rows: int, build):
@@ -152,13 +156,14 @@ def top_k(
         return pack
 
     trees = stored(
-        whole.repartition(shards, F.xxhash64("id")).mapInArrow(packed(2 * SHARD_ROWS, BallTree), "data binary")
+        useful.repartition(shards, F.xxhash64("id")).mapInArrow(packed(2 * SHARD_ROWS, BallTree), "data binary")
         .select(F.monotonically_increasing_id().alias("tree"), "data"))
     number = (F.row_number().over(Window.orderBy("tree")) - 1).alias("shard")
     trees = stored(trees.join(trees.select("tree", number), "tree"))
     shards = trees.count()
+    asked = whole.where(is_query)
     blocks = stored(
-        whole.where(is_query).repartition(max(1, -(-rows // (20 * BLOCK_ROWS)))).mapInArrow(
+        asked.repartition(max(1, -(-asked.count() // BLOCK_ROWS))).mapInArrow(
             packed(BLOCK_ROWS, lambda ids, matrix: (ids, matrix)), "data binary")
         .select(F.monotonically_increasing_id().alias("block"), F.col("data").alias("queries"))
         .withColumn("home", F.pmod(F.xxhash64("block"), F.lit(max(1, shards)))))
