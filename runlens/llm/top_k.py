@@ -15,6 +15,8 @@ from runlens.session import stored
 
 #: Vectors per shard, per leaf of its tree, and queries per block.
 SHARD_ROWS, LEAF_ROWS, BLOCK_ROWS = 8_192, 128, 512
+#: How many times more shards each round of a search visits than the one before.
+ROUND_GROWTH = 4
 #: Whole numbers up to this size are exact as doubles.
 EXACT = 2**53
 
@@ -119,10 +121,12 @@ def top_k(
     smaller id comes first, and with fewer vectors all are returned.
 
     All vectors are dealt into shards with a ball tree each, the queries into blocks.
-    A block first searches one shard. The k-th scores found there go along to all other
-    shards, which then skip most balls and return few candidates. Of equal vectors only
-    the rows with the ``k + 1`` smallest ids are searched: a query can return no others,
-    and a very common vector would otherwise tie with itself in every shard.
+    A block first searches one shard, then four others, then sixteen, and so on. The k-th
+    scores found so far go along to each round, whose shards then skip most balls. A round
+    returns about as many candidates as the one before, so their number grows with the
+    logarithm of the number of shards. Of equal vectors only the rows with the ``k + 1``
+    smallest ids are searched: a query can return no others, and a very common vector
+    would otherwise tie with itself in every shard.
 
     Short vectors count as if they ended in zeros. Of rows that repeat an id, each one
     is a candidate and a query. An empty table gives no rows.
@@ -160,13 +164,13 @@ def top_k(
         .select(F.monotonically_increasing_id().alias("tree"), "data"))
     number = (F.row_number().over(Window.orderBy("tree")) - 1).alias("shard")
     trees = stored(trees.join(trees.select("tree", number), "tree"))
-    shards = trees.count()
+    shards = max(1, trees.count())
     asked = whole.where(is_query)
     blocks = stored(
         asked.repartition(max(1, -(-asked.count() // BLOCK_ROWS))).mapInArrow(
             packed(BLOCK_ROWS, lambda ids, matrix: (ids, matrix)), "data binary")
         .select(F.monotonically_increasing_id().alias("block"), F.col("data").alias("queries"))
-        .withColumn("home", F.pmod(F.xxhash64("block"), F.lit(max(1, shards)))))
+        .withColumn("home", F.pmod(F.xxhash64("block"), F.lit(shards))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,22 +185,18 @@ def top_k(
                     names=["block", "position", "query_id", "id", "score"])
 
     found = "block bigint, position bigint, query_id bigint, id bigint, score bigint"
-    at_home = stored(
-        blocks.withColumn("least", F.lit(None).cast("array<struct<position:bigint,least:bigint>>")).join(trees, F.col("home") == F.col("shard"))
-        .select("data", "queries", "least", "block").mapInArrow(search, found))
-
-    known = (
-        at_home.groupBy("block", "position").agg(F.min("score").alias("least"), F.count("*").alias("count"))
-        .where(F.col("count") >= k).groupBy("block").agg(F.collect_list(F.struct("position", "least")).alias("known"))
-    )
-    others = F.explode(F.sequence(F.lit(0), F.lit(max(0, shards - 1))))
-    elsewhere = (
-        blocks.join(known, "block", "left").withColumn("other", others).where("other != home")
-        .join(trees, F.col("other") == F.col("shard"))
-        .select("data", "queries", F.col("known").alias("least"), "block").mapInArrow(search, found)
-    )
-    best = Window.partitionBy("block", "position").orderBy(F.col("score").desc(), "id")
-    return (
-        at_home.union(elsewhere).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
-    )
+    order = Window.partitionBy("block", "position").orderBy(F.col("score").desc(), "id")
+    best = whole.sparkSession.createDataFrame([], found)
+    start, end = 0, 1
+    while start < shards:
+        known = (
+            best.groupBy("block", "position").agg(F.min("score").alias("least"), F.count("*").alias("count"))
+            .where(F.col("count") >= k).groupBy("block").agg(F.collect_list(F.struct("position", "least")).alias("least")))
+        turn = F.explode(F.sequence(F.lit(start), F.lit(min(end, shards) - 1)))
+        more = (
+            blocks.join(known, "block", "left").withColumn("turn", turn)
+            .join(trees, F.pmod(F.col("home") + F.col("turn"), F.lit(shards)) == F.col("shard"))
+            .select("data", "queries", "least", "block").mapInArrow(search, found))
+        best = stored(best.union(more).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank"))
+        start, end = end, end + ROUND_GROWTH * (end - start)
+    return best.withColumn("rank", F.row_number().over(order)).select("query_id", "rank", "id", "score")

@@ -137,7 +137,9 @@ def test_repeated_runs_equal_brute_force(spark):
     assert {r.doc_id: r.text.split() for r in rows} == wanted
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [top_k.SHARD_ROWS, 60])
+def test_nearest_vectors_equal_brute_force(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", shard_rows)
     data = np.random.default_rng(3).normal(size=(700, 8)).round(1)
     data[100:400] = data[100]
     rows = [(k, v.tolist()) for k, v in enumerate(data)]
