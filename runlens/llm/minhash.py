@@ -20,6 +20,9 @@ BANDS, ROWS = 42, 6
 #: Sketch bits in which sets that overlap by 0.8 differ: 25 of 252 on average, with a
 #: deviation of 4.8. Pairs that differ in more than this are not compared further.
 SKETCH_DIFFERENCE = 50
+#: Members up to which a bucket is small, and holders up to which a shingle is rare. Small
+#: buckets and rare shingles lead a class to fewer others than this.
+FEW = 50
 #: Odd multipliers and offsets of the universal hash functions x -> a * x + b mod 2**64.
 _RANDOM = np.random.default_rng(20)
 MULTIPLIERS = _RANDOM.integers(0, 2**64, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -116,11 +119,17 @@ def near_duplicates(
 
     1. every class is compared with one leader of its bucket, and the links found
        join classes into components;
-    2. only classes of different components that still share a bucket are then
-       compared with each other, so that no link is lost, while a large group of near
-       copies costs one comparison per member instead of one per pair. Shingles that
-       no other class of these has can't be shared, so a class with many of them is
-       ruled out beforehand.
+    2. in large buckets that still hold several components, every class is compared with a
+       second leader, the one with the most common shingles: it is the closest to the
+       text that the others were changed from;
+    3. classes of different components that still share a bucket are then compared with
+       each other, so that no link is lost. Two sets of a large bucket either share a
+       rare shingle, which leads from one to the other, or overlap by common shingles
+       alone, which rules out all classes with too few of those. In small buckets, the
+       shingles that no other class has do the same.
+
+    A large group of near copies so costs a few comparisons per member instead of one per
+    pair, also where many members differ just too much to be linked.
 
     Pairs must agree in size and sketch, and are then confirmed on their full sets.
 
@@ -150,19 +159,33 @@ def near_duplicates(
         .agg(F.first("shingles").alias("shingles")))
     links = stored(_confirmed(close, sets, percent))
 
-    joined = stored(connected_components(links))
-    crowded = buckets.where("members > 2").join(joined, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = crowded.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
-    crowded = stored(crowded.join(mixed.select("bucket"), "bucket", "left_semi"))
-    crowded = crowded.join(_own_shingles(crowded, sets), "node", "left").withColumn(
-        "shared", F.col("size") - F.coalesce("own", F.lit(0)))
-    enough = F.least("l.shared", "r.shared") * (100 + percent) >= (F.col("l.size") + F.col("r.size")) * percent
-    apart = (F.col("l.component") != F.col("r.component")) & (F.col("l.node") < F.col("r.node")) & enough
-    rest = stored(_pairs(crowded, crowded, percent, apart).join(close, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, sets, percent)
-
-    components = connected_components(links.union(more))
+    crowded = _undecided(buckets.where("members > 2"), connected_components(links))
+    held = sets.join(crowded.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    holders = stored(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
+    counts = stored(
+        held.join(holders, "shingle").groupBy("node")
+        .agg(F.count("*").alias("shared"), F.count_if(F.col("holders") > FEW).alias("common")))
+
+    large = crowded.where(F.col("members") > FEW).join(counts, "node")
+    central = large.groupBy("bucket").agg(F.max_by("node", F.struct("common", "node")).alias("center"))
+    large = stored(large.join(central, "bucket"))
+    apart = F.col("l.component") != F.col("r.component")
+    closer = stored(_pairs(large, large.where("node = center"), percent, apart))
+    links = stored(links.union(_confirmed(closer, sets, percent)))
+
+    crowded = _undecided(crowded.drop("component"), connected_components(links)).join(counts, "node")
+    able = F.when(F.col("members") > FEW, F.col("common")).otherwise(F.col("shared"))
+    hopeful = stored(crowded.withColumn("able", able).where(F.col("able") * 100 >= F.col("size") * percent))
+    enough = F.least("l.able", "r.able") * (100 + percent) >= (F.col("l.size") + F.col("r.size")) * percent
+    once = apart & (F.col("l.node") < F.col("r.node"))
+    by_bucket = _pairs(hopeful, hopeful, percent, once & enough)
+    rare = held.join(holders.where(F.col("holders") <= FEW), "shingle").select("node", F.col("shingle").alias("bucket"))
+    scattered = crowded.where(F.col("members") > FEW).drop("bucket", "members", "shared", "common").dropDuplicates(["node"])
+    rare = stored(rare.join(scattered, "node"))
+    rest = by_bucket.union(_pairs(rare, rare, percent, once)).distinct()
+    rest = stored(rest.join(close.union(closer), ["a", "b"], "left_anti"))
+
+    components = connected_components(links.union(_confirmed(rest, sets, percent)))
     named = components.join(classes.select("node", "set_hash", "first"), "node")
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
     linked = named.join(smallest, "component").select("set_hash", "smallest")
@@ -180,16 +203,14 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, condition: Column) -
     same = F.col("l.bucket") == F.col("r.bucket")
     return (
         left.alias("l").join(right.alias("r"), same & condition & sizes & (differ <= SKETCH_DIFFERENCE))
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+        .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
 
 
-def _own_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles of each class (``own``) none of the other classes has."""
-    return stored(
-        sets.join(crowded.select("node").distinct(), "node", "left_semi")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("classes")).where("classes = 1")
-        .groupBy("node").agg(F.count("*").alias("own")))
+def _undecided(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of all buckets that hold several components, with their ``component``."""
+    placed = stored(buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one < other")
+    return stored(placed.join(several.select("bucket"), "bucket", "left_semi"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

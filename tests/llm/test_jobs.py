@@ -119,12 +119,13 @@ def test_tables_without_documents_give_no_rows(spark, no_rows):
         assert job(spark, no_rows).collect() == [], job
 
 
-def test_near_copies_equal_comparing_all_pairs(spark):
-    """Copies of three texts with some words changed, so that many pairs overlap by nearly 80 %."""
+@pytest.mark.parametrize(("bases", "copies"), [(3, 50), (1, 260)])
+def test_near_copies_equal_comparing_all_pairs(spark, bases, copies):
+    """Copies of a few texts with some words changed, so that many pairs overlap by nearly 80 %."""
     pick, texts = random.Random(11), {}
-    for base in range(3):
+    for base in range(bases):
         words = prose(base, 150 + 90 * base).split()
-        for _ in range(50):
+        for _ in range(copies):
             copy = list(words)
             for place in pick.sample(range(len(copy)), pick.randint(0, 8)):
                 copy[place] = f"new{pick.randint(0, 5)}"
