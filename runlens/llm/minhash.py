@@ -153,7 +153,7 @@ def near_duplicates(
     met = classes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "set_hash", "first")
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     picked = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    texts = texts.join(met.select("first"), picked, "left_semi")
+    texts = _likely(texts, met.select("first.text_hash")).join(met.select("first"), picked).select("text")
     sets = stored(
         shingle_sets(texts, words, "text").join(met.select("node", "set_hash"), "set_hash").groupBy("node")
         .agg(F.first("shingles").alias("shingles")))
@@ -206,6 +206,16 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, condition: Column) -
         .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``text_hash`` may be wanted, so that few others are shuffled to find out.
+
+    Hashes are marked in a bitmap of 2**26 bits. However many there are, it has at most 2**20
+    rows of two numbers, which every task can hold. Unwanted texts that hit a mark stay."""
+    word, bit = F.shiftrightunsigned("text_hash", 44), F.col("text_hash").bitwiseAND(63).cast("int")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("marks"))
+    return texts.join(F.broadcast(stored(marks)), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
+
+
 def _undecided(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """The members of all buckets that hold several components, with their ``component``."""
     placed = stored(buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
