@@ -163,7 +163,7 @@ def top_k(
         useful.repartition(shards, F.xxhash64("id")).mapInArrow(packed(2 * SHARD_ROWS, BallTree), "data binary")
         .select(F.monotonically_increasing_id().alias("tree"), "data"))
     number = (F.row_number().over(Window.orderBy("tree")) - 1).alias("shard")
-    trees = stored(trees.join(trees.select("tree", number), "tree"))
+    trees = stored(trees.join(F.broadcast(trees.select("tree", number)), "tree"))
     shards = max(1, trees.count())
     asked = whole.where(is_query)
     blocks = stored(
@@ -187,6 +187,8 @@ def top_k(
     found = "block bigint, position bigint, query_id bigint, id bigint, score bigint"
     order = Window.partitionBy("block", "position").orderBy(F.col("score").desc(), "id")
     best = whole.sparkSession.createDataFrame([], found)
+    # packed rows are far larger than their files, so they are joined by shuffles, never sent through the driver
+    dealt = trees.repartition(2 * shards, "shard").hint("merge")
     start, end = 0, 1
     while start < shards:
         known = (
@@ -194,8 +196,9 @@ def top_k(
             .where(F.col("count") >= k).groupBy("block").agg(F.collect_list(F.struct("position", "least")).alias("least")))
         turn = F.explode(F.sequence(F.lit(start), F.lit(min(end, shards) - 1)))
         more = (
-            blocks.join(known, "block", "left").withColumn("turn", turn)
-            .join(trees, F.pmod(F.col("home") + F.col("turn"), F.lit(shards)) == F.col("shard"))
+            blocks.join(known.hint("merge"), "block", "left").withColumn("turn", turn)
+            .withColumn("shard", F.pmod(F.col("home") + F.col("turn"), F.lit(shards)).cast("int"))
+            .repartition(2 * shards, "shard").join(dealt, "shard")
             .select("data", "queries", "least", "block").mapInArrow(search, found))
         best = stored(best.union(more).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank"))
         start, end = end, end + ROUND_GROWTH * (end - start)
