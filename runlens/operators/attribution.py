@@ -46,21 +46,21 @@ def flagged_instrument_history(rows: DataFrame, extract: DataFrame, flagged: Dat
 
     A batch's instruments come from ``rows``, or from ``extract`` if ``rows`` has none of
     the batch. Only series of such instruments are scored, each over its whole length. Every
-    flagged batch lists its days, and rows meet them by day and phase."""
+    row carries the flagged batches it belongs to through the scoring, at most one per day, so
+    scored rows need not be shuffled again."""
     keys = ["eodDate", "phase"]
+    rows = stored(rows)
     flagged = stored(flagged.select(*keys).distinct())
     measured = rows.join(flagged, keys, "left_semi").select(*keys, "secId").distinct()
     extracted = extract.join(flagged, keys, "left_semi").join(measured.select(*keys).distinct(), keys, "left_anti")
-    wanted = stored(
-        measured.union(extracted.select(*keys, "secId").distinct()).where(F.col("secId").isNotNull())
-        .withColumnRenamed("eodDate", "flagged_date"))
-    series = rows.join(wanted.select("phase", "secId").distinct(), ["phase", "secId"], "left_semi")
+    wanted = measured.union(extracted.select(*keys, "secId").distinct()).where(F.col("secId").isNotNull())
+    dates = stored(wanted.groupBy("phase", "secId").agg(F.collect_list("eodDate").alias("flagged_dates")))
+    near = F.filter("flagged_dates", lambda date: date.between(F.col("eodDate"), F.date_add("eodDate", days - 1)))
+    # read back from storage, a long series can be dealt to many tasks
+    series = stored(rows.join(dates, ["phase", "secId"]).withColumn("flagged_dates", near))
     scored = ts_anomalies(series, ("phase", "secId"), ("eodDate", "calc_id"), chunk_by=("eodDate",))
-    spans = flagged.select(
-        F.col("eodDate").alias("flagged_date"), "phase",
-        F.explode(F.sequence(F.date_sub("eodDate", days - 1), F.col("eodDate"))).alias("eodDate"))
-    return scored.join(spans, keys).join(wanted, ["flagged_date", "phase", "secId"], "left_semi").select(
-        "flagged_date", "phase", "secId", "calc_id", "eodDate", "cpu_time", "roll_med_cpu", "roll_std_cpu", "zscore_cpu", "ts_anomaly")
+    return scored.select(
+        F.explode("flagged_dates").alias("flagged_date"), "phase", "secId", "calc_id", "eodDate", "cpu_time", "roll_med_cpu", "roll_std_cpu", "zscore_cpu", "ts_anomaly")
 
 
 def cpu_level_shifts(rows: DataFrame, least: int = LEAST_VALUES) -> DataFrame:

@@ -40,3 +40,9 @@ def test_packed_vectors_are_not_broadcast(spark, monkeypatch, written):
     assert top_k.top_k(table, "id % 20 = 0", k=3).count() == 45
     searches = [p for p in plans if "queries" in p and "Join" in p]
     assert searches and not any("BroadcastHashJoin" in p for p in searches)
+
+
+def test_scored_history_is_not_joined_again(spark):
+    rows = spark.createDataFrame([], "calc_id long, eodDate date, phase string, secId string, num_calls long, cpu_time double")
+    history = attribution.flagged_instrument_history(rows, rows, anomalies.flagged_pairs(rows.withColumn("batch_anomaly", F.lit(True))))
+    assert "Join" not in plan(history).partition("Window")[0]
