@@ -5,6 +5,8 @@ works for all targets at once, as iterated DataFrame joins: the data stays on
 the executors and the driver only learns whether a frontier is empty. Each
 round's frontier is written with a reliable checkpoint, which cuts the lineage
 and lets a lost executor's work be recovered from the shared checkpoint folder.
+Tables that grow with the graph are joined by shuffles (``merge``), as Spark would
+otherwise send many of them through the driver again in every round.
 """
 
 from __future__ import annotations
@@ -61,13 +63,13 @@ def reach(seeds: DataFrame, links: DataFrame, root: str) -> DataFrame:
     the root itself). The walk goes one step a round from all roots at once, and
     only from pairs it had not found before, so cycles end it and no pairs of
     other starts are built. Each round's new pairs are written once."""
-    links = stored(links.select("src", "dst").distinct())
+    links = stored(links.select("src", "dst").distinct()).hint("merge")
     frontier = stored(seeds.select(root, "job").distinct().withColumn("depth", F.lit(0)))
     found, depth = frontier, 0
     while not frontier.isEmpty():
         depth += 1
         reached = frontier.join(links, frontier["job"] == links["src"]).select(root, F.col("dst").alias("job")).distinct()
-        frontier = stored(reached.join(found.select(root, "job"), [root, "job"], "left_anti").withColumn("depth", F.lit(depth)))
+        frontier = stored(reached.join(found.select(root, "job").hint("merge"), [root, "job"], "left_anti").withColumn("depth", F.lit(depth)))
         found = found.unionByName(frontier)
         if depth % MERGED_ROUNDS == 0:
             found = stored(found)
@@ -285,20 +287,20 @@ def longest_tails(closure: DataFrame, edges: DataFrame, weights: DataFrame) -> D
     All targets at once: a job is settled when all its children in the closure are."""
     members = closure.select("target", "job")
     links = stored(
-        members.join(edges, "job").join(weights.select(F.col("job").alias("parent"), "weight"), "parent")
-        .select("target", "job", "parent", "weight"))
-    children = stored(links.groupBy("target", F.col("parent").alias("job")).agg(F.count("*").alias("children")))
+        members.join(edges.hint("merge"), "job").join(weights.select(F.col("job").alias("parent"), "weight").hint("merge"), "parent")
+        .withColumn("children", F.count("*").over(Window.partitionBy("target", "parent")))
+        .select("target", "job", "parent", "weight", "children")).hint("merge")
     frontier = stored(
-        members.where("target = job").join(weights.select("job", "weight"), "job").select("target", "job", F.col("weight").alias("tail")))
+        members.where("target = job").join(weights.select("job", "weight").hint("merge"), "job").select("target", "job", F.col("weight").alias("tail")))
     settled, pending = [frontier], None
     while not frontier.isEmpty():
         reached = frontier.join(links, ["target", "job"]).select(
-            "target", F.col("parent").alias("job"), (F.col("tail") + F.col("weight")).alias("tail"), F.lit(1).cast("bigint").alias("done"))
+            "target", F.col("parent").alias("job"), (F.col("tail") + F.col("weight")).alias("tail"), "children", F.lit(1).cast("bigint").alias("done"))
         merged = reached if pending is None else pending.unionByName(reached)
         merged = stored(
-            merged.groupBy("target", "job").agg(F.max("tail").alias("tail"), F.sum("done").alias("done")).join(children, ["target", "job"]))
+            merged.groupBy("target", "job", "children").agg(F.max("tail").alias("tail"), F.sum("done").alias("done")))
         frontier = merged.where("done = children").select("target", "job", "tail")
-        pending = merged.where("done < children").select("target", "job", "tail", "done")
+        pending = merged.where("done < children").select("target", "job", "tail", "children", "done")
         settled.append(frontier)
     every = settled[0]
     for some in settled[1:]:
@@ -314,9 +316,9 @@ def job_slack(edges: DataFrame, weights: DataFrame, targets: DataFrame) -> DataF
     the job on is found per target. Targets behind a cycle give no rows."""
     edges, weights = stored(edges), stored(weights.select("job", "weight"))
     heads = stored(longest_paths(edges, weights).select("job", F.col("total").alias("head")))
-    closure = stored(upstream_closure(edges, targets.join(heads, "job", "left_semi")))
+    closure = stored(upstream_closure(edges, targets.join(heads.hint("merge"), "job", "left_semi")))
     tails = longest_tails(closure, edges, weights)
     totals = heads.select(F.col("job").alias("target"), F.col("head").alias("total"))
     through = F.col("head") + F.col("tail") - F.col("weight")
-    return tails.join(heads, "job").join(weights, "job").join(totals, "target").select(
+    return tails.join(heads.hint("merge"), "job").join(weights.hint("merge"), "job").join(totals.hint("merge"), "target").select(
         "target", "job", through.alias("through"), F.greatest(F.round(F.col("total") - through, 6), F.lit(0.0)).alias("slack"))
