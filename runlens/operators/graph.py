@@ -136,7 +136,7 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration") ->
     # Inputs of the loop are materialised once, so no round re-derives them
     # (weights may come from parsing every export file).
     edges = _frozen(edges.select("job", "parent"))
-    w = _frozen(node_list(edges).join(weights.select("job", "weight"), "job", "left").select(
+    w = _frozen(node_list(edges).join(weights.select("job", "weight").hint("merge"), "job", "left").select(
         "job", F.coalesce("weight", F.lit(0.0)).alias("weight")))
     indeg = _frozen(edges.groupBy("job").agg(F.count("*").alias("indeg")))
 
@@ -148,22 +148,20 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration") ->
                         total.alias("total"), hops.alias("hops"))
 
     settled = _frozen(
-        w.join(indeg, "job", "left_anti")
+        w.join(indeg.hint("merge"), "job", "left_anti")
         .select("job", F.array("job").alias("path"), F.col("weight").alias("total"),
                 F.lit(0).alias("hops"))
     )
     pieces = [settled]
     frontier = settled
     pending = None
-    children = edges.withColumnRenamed("job", "child")
-    child_weight = w.withColumnRenamed("job", "child")
-    child_indeg = indeg.withColumnRenamed("job", "child")
+    # a child's weight and number of parents come along with its edges
+    children = _frozen(edges.join(w.hint("merge"), "job").join(indeg.hint("merge"), "job").withColumnRenamed("job", "child")).hint("merge")
     while True:
         cand = (
             frontier.join(children, frontier["job"] == children["parent"])
-            .join(child_weight, "child")
             .select(
-                "child",
+                "child", "indeg",
                 F.lit(1).cast("bigint").alias("got"),
                 best_key(F.col("total") + F.col("weight"), F.col("hops") + 1,
                          F.concat(F.col("path"), F.array("child"))).alias("best"),
@@ -172,13 +170,12 @@ def longest_paths(edges: DataFrame, weights: DataFrame, by: str = "duration") ->
         # One aggregation per round merges new candidates with pending state.
         merged = cand if pending is None else pending.unionByName(cand)
         merged = _frozen(
-            merged.groupBy("child").agg(F.sum("got").alias("got"), F.min("best").alias("best"))
-            .join(child_indeg, "child")
+            merged.groupBy("child", "indeg").agg(F.sum("got").alias("got"), F.min("best").alias("best"))
         )
         frontier = merged.where(F.col("got") == F.col("indeg")).select(
             F.col("child").alias("job"), F.col("best.path").alias("path"),
             (F.col("best.total") + F.lit(0.0)).alias("total"), F.col("best.hops").alias("hops"))
-        pending = merged.where(F.col("got") < F.col("indeg")).select("child", "got", "best")
+        pending = merged.where(F.col("got") < F.col("indeg")).select("child", "indeg", "got", "best")
         if frontier.isEmpty():
             break
         pieces.append(frontier)
@@ -195,7 +192,7 @@ def critical_path(edges: DataFrame, weights: DataFrame, targets: DataFrame,
     best = longest_paths(edges, weights, by)
     return (
         targets.select(F.col("job").alias("target"))
-        .join(best.withColumnRenamed("job", "target"), "target", "left")
+        .join(best.withColumnRenamed("job", "target").hint("merge"), "target", "left")
         .select("target", "path", "total", "hops", F.col("path").isNull().alias("cyclic"))
     )
 

@@ -42,6 +42,15 @@ def test_packed_vectors_are_not_broadcast(spark, monkeypatch, written):
     assert searches and not any("BroadcastHashJoin" in p for p in searches)
 
 
+def test_rounds_over_a_graph_broadcast_nothing(spark, written):
+    edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("c", "a"), ("d", "c")], "job string, parent string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 4.0), ("d", 8.0)], "job string, weight double")
+    plans = written(graph, "stored", "checkpointed")
+    slack = graph.job_slack(edges, weights, spark.createDataFrame([("d",)], "job string"))
+    assert {(r.job, r.through) for r in slack.collect()} == {(job, 15.0) for job in "abcd"}
+    assert not any("BroadcastHashJoin" in p for p in [*plans, plan(slack)])
+
+
 def test_scored_history_is_not_joined_again(spark):
     rows = spark.createDataFrame([], "calc_id long, eodDate date, phase string, secId string, num_calls long, cpu_time double")
     history = attribution.flagged_instrument_history(rows, rows, anomalies.flagged_pairs(rows.withColumn("batch_anomaly", F.lit(True))))
