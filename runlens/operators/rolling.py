@@ -36,20 +36,24 @@ _PART = "_rz_part"
 _HALO = "_rz_halo"
 
 
-def _stats(value: str, w, outputs: Outputs, min_periods: int, threshold: float,
-           key_ok: Column) -> list[Column]:
-    med_name, std_name, z_name, flag_name = outputs
-    x = F.col(value)
-    n = F.count(x).over(w)
-    med = F.when(key_ok & (n >= min_periods), F.percentile(x, F.lit(0.5)).over(w))
-    std = F.when(key_ok & (n >= min_periods), F.stddev_samp(x).over(w))
-    z = F.when(x.isNotNull() & (std > 0), (x - med) / std)
-    flag = F.coalesce(F.round(z, 9) > F.lit(threshold), F.lit(False))
+def _with_stats(df: DataFrame, metrics: Mapping[str, Outputs], w, min_periods: int, threshold: float,
+                key_ok: Column) -> DataFrame:
+    """Add the outputs of all metrics. Each frame is gathered and measured once; all
+    outputs are then derived from the sorted values and their deviation."""
+    framed = df.select("*", *[c for i, m in enumerate(metrics) for c in (
+        F.sort_array(F.collect_list(m).over(w)).alias(f"_rz_values_{i}"), F.stddev_samp(m).over(w).alias(f"_rz_std_{i}"))])
     cols = []
-    for name, expr in ((med_name, med), (std_name, std), (z_name, z), (flag_name, flag)):
-        if name:
-            cols.append(expr.alias(name))
-    return cols
+    for i, (value, outputs) in enumerate(metrics.items()):
+        x, values = F.col(value), F.col(f"_rz_values_{i}")
+        n = F.size(values)
+        enough = key_ok & (n >= min_periods)
+        middle = [F.get(values, F.floor(place).cast("int")) for place in ((n - 1) / 2, n / 2)]
+        med = F.when(enough, 0.5 * middle[0] + 0.5 * middle[1])
+        std = F.when(enough, F.col(f"_rz_std_{i}"))
+        z = F.when(x.isNotNull() & (std > 0), (x - med) / std)
+        flag = F.coalesce(F.round(z, 9) > F.lit(threshold), F.lit(False))
+        cols += [expr.alias(name) for name, expr in zip(outputs, (med, std, z, flag), strict=True) if name]
+    return framed.select(*df.columns, *cols)
 
 
 def rolling_zscores(
@@ -77,8 +81,7 @@ def _plain(df, metrics, keys, order, window, min_periods, threshold):
     for k in keys:
         key_ok = key_ok & F.col(k).isNotNull()
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(window - 1), 0)
-    cols = [c for m, out in metrics.items() for c in _stats(m, w, out, min_periods, threshold, key_ok)]
-    return df.select("*", *cols)
+    return _with_stats(df, metrics, w, min_periods, threshold, key_ok)
 
 
 def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold, chunk_rows):
@@ -121,8 +124,7 @@ def _chunked(df, metrics, keys, order, chunk_by, window, min_periods, threshold,
     body = keyed.join(parts, place, "left").select(*keyed.columns, F.coalesce(_PART, F.lit(0)).alias(_PART), F.lit(False).alias(_HALO))
     stacked = body.unionByName(halo, allowMissingColumns=True)
     w = Window.partitionBy(*keys, _PART).orderBy(*order).rowsBetween(-(window - 1), 0)
-    cols = [c for m, out in metrics.items() for c in _stats(m, w, out, min_periods, threshold, F.lit(True))]
-    scored = stacked.select("*", *cols).where(~F.col(_HALO)).drop(_PART, _HALO)
+    scored = _with_stats(stacked, metrics, w, min_periods, threshold, F.lit(True)).where(~F.col(_HALO)).drop(_PART, _HALO)
 
     # Rows with a NULL key are no series: NULL statistics, no flag.
     nulls = []

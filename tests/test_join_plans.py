@@ -51,6 +51,12 @@ def test_rounds_over_a_graph_broadcast_nothing(spark, written):
     assert not any("BroadcastHashJoin" in p for p in [*plans, plan(slack)])
 
 
+def test_each_frame_is_measured_once(spark):
+    rows = spark.createDataFrame([("a", 1, 2.0)], "key string, pos int, x double")
+    scored = rolling_zscores(rows, {"x": ("median", "deviation", "z", "flag")}, ["key"], ["pos"])
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(") == 2
+
+
 def test_scored_history_is_not_joined_again(spark):
     rows = spark.createDataFrame([], "calc_id long, eodDate date, phase string, secId string, num_calls long, cpu_time double")
     history = attribution.flagged_instrument_history(rows, rows, anomalies.flagged_pairs(rows.withColumn("batch_anomaly", F.lit(True))))
