@@ -29,7 +29,9 @@ def ingest_incremental(spark: SparkSession, source_dir: str, store_dir: str, che
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = read_store_table(spark, store_dir, "job_runs")
-        _append(new_runs(parse_run_history(batch), stored), spark, store_dir, "job_runs")
+        # a night's exports may come in one file, but parsing them is work for many tasks
+        spread = batch.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "export_id")
+        _append(new_runs(parse_run_history(spread), stored), spark, store_dir, "job_runs")
 
     query = (
         stream.writeStream.foreachBatch(merge)

@@ -61,3 +61,21 @@ def test_scored_history_is_not_joined_again(spark):
     rows = spark.createDataFrame([], "calc_id long, eodDate date, phase string, secId string, num_calls long, cpu_time double")
     history = attribution.flagged_instrument_history(rows, rows, anomalies.flagged_pairs(rows.withColumn("batch_anomaly", F.lit(True))))
     assert "Join" not in plan(history).partition("Window")[0]
+
+
+def test_exports_of_one_file_are_parsed_by_many_tasks(spark, monkeypatch, tmp_path):
+    # made-up exports
+    body = "Start Time: 2024-01-02 01:00:00  End Time: 2024-01-02 02:00:00  Exit Status: SUCCESS"
+    exports = spark.range(50).select(
+        F.col("id").alias("export_id"), F.format_string("J%d_runs.txt", "id").alias("file_name"),
+        F.lit("2024-01-03 00:00:00").cast("timestamp_ntz").alias("exported_at"), F.lit(body).alias("body"))
+    exports.coalesce(1).write.parquet(f"{tmp_path}/exports")
+    tasks, parse = [], run_ingest.parse_run_history
+
+    def noted(batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        return parse(batch)
+
+    monkeypatch.setattr(run_ingest, "parse_run_history", noted)
+    run_ingest.ingest_incremental(spark, f"{tmp_path}/exports", f"{tmp_path}/store", f"{tmp_path}/stream")
+    assert read_store_table(spark, f"{tmp_path}/store", "job_runs").count() == 50 and tasks == [8]
