@@ -25,8 +25,10 @@ def instrument_rows(calc_statistics: DataFrame) -> DataFrame:
     copies is a ``distinct`` over the projected columns. Unlike a
     de-duplication on ``calc_id`` alone, it is a hash aggregate, and no later
     step can prune columns out of it, so every branch of a plan (rows, peer
-    thresholds, rollups) shares one shuffle of the raw table. The null filter
-    runs first and is pushed into the Parquet scan."""
+    thresholds, rollups) shares one shuffle of the raw table. Copies meet by
+    ``calc_id`` before they are removed: they are rare, so looking for them in
+    each part of the table first would only fill the memory of its task. The null
+    filter runs first and is pushed into the Parquet scan."""
     return (
         calc_statistics
         .where(F.col("eodDate").isNotNull() & F.col("phase").isNotNull())
@@ -38,6 +40,7 @@ def instrument_rows(calc_statistics: DataFrame) -> DataFrame:
             F.col("calls").alias("num_calls"),
             nan_to_null("cpuTime").alias("cpu_time"),
         )
+        .repartition("calc_id")
         .distinct()
     )
 

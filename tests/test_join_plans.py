@@ -57,6 +57,11 @@ def test_each_frame_is_measured_once(spark):
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(") == 2
 
 
+def test_copies_are_not_sought_before_they_meet(spark):
+    rows = measurements.instrument_rows(spark.createDataFrame([], CALC_STATISTICS))
+    assert "HashAggregate" not in plan(rows.select("*")).rpartition("Exchange")[2]
+
+
 def test_scored_history_is_not_joined_again(spark):
     rows = spark.createDataFrame([], "calc_id long, eodDate date, phase string, secId string, num_calls long, cpu_time double")
     history = attribution.flagged_instrument_history(rows, rows, anomalies.flagged_pairs(rows.withColumn("batch_anomaly", F.lit(True))))
