@@ -19,6 +19,8 @@ the directory count small; a nightly load touches one or two of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +29,18 @@ from runlens.schemas import CALC_STATISTICS
 from runlens.sources.store import path_exists
 
 CPU_SCALE = 6
+#: Rows that one task sorts and writes, about.
+TASK_ROWS = 1_000_000
 ROLLUP_SCHEMA = ("eodDate date, phase string, total_grid_calls bigint, cpu_time_seconds double, cnt bigint, "
                  "eod_month string")
 
 
-def _write_partitions(df: DataFrame, path: str, *cols: str) -> None:
+def _write_partitions(df: DataFrame, path: str, *cols: str, spread: Sequence[str] = (), rows: int = 0) -> None:
     """Replace only the partitions present in ``df``. Rows of a partition are brought
-    together first, in as many tasks as their size asks for."""
-    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
+    together first. Of more than ``TASK_ROWS`` rows, each task gets a stretch in the order
+    of ``cols`` and ``spread``, because a stream's plans don't adapt to the size of a partition."""
+    (df.repartitionByRange(1 + rows // TASK_ROWS, *cols, *spread).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
 def incremental_batch_rollup(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
@@ -62,7 +67,9 @@ def incremental_batch_rollup(spark: SparkSession, source_dir: str, store_dir: st
                     .where(F.col("eod_month").isin(months) & (F.col("batch") < batch_id) & F.col("eodDate").isin(dates)))
             new = rows.join(seen.select("eodDate", "calc_id"), ["eodDate", "calc_id"], "left_anti")
         new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
-        _write_partitions(new.select("calc_id", "eodDate", "eod_month", "batch"), seen_path, "eod_month", "batch")
+        count = new.count()
+        _write_partitions(new.select("calc_id", "eodDate", "eod_month", "batch"), seen_path, "eod_month", "batch",
+                          spread=["eodDate", "calc_id"], rows=count)
         # exact in decimals; what a value has beyond them is summed apart
         whole = F.when(F.col("cpu_time").isNotNull(), F.coalesce(
             F.col("cpu_time").try_cast(f"decimal(38,{CPU_SCALE})"), F.lit(0).cast(f"decimal(38,{CPU_SCALE})")))
@@ -71,7 +78,7 @@ def incremental_batch_rollup(spark: SparkSession, source_dir: str, store_dir: st
             F.sum(whole).alias("cpu"),
             F.sum(F.col("cpu_time") - whole.cast("double")).alias("cpu_rest"),
         )
-        _write_partitions(parts, parts_path, "eod_month", "batch")
+        _write_partitions(parts, parts_path, "eod_month", "batch", spread=["eodDate", "phase", "secId"], rows=count)
         touched = (spark.read.schema(f"eodDate date, phase string, secId string, calls bigint, "
                                      f"cpu decimal(38,{CPU_SCALE}), cpu_rest double, eod_month string, batch bigint").parquet(parts_path)
                    .where(F.col("eod_month").isin(months) & (F.col("batch") <= batch_id)))

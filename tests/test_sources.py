@@ -14,6 +14,7 @@ from runlens.operators import exports
 from runlens.plans import table_jobs
 from runlens.sources import files, store
 from runlens.sources.tables import read_table
+from runlens.streaming import rollup
 from runlens.streaming.rollup import incremental_batch_rollup
 from runlens.streaming.run_ingest import ingest_incremental
 
@@ -122,6 +123,19 @@ def test_incremental_rollup_counts_late_copies_once(spark):
     assert (out[d2.date()]["total_grid_calls"], out[d2.date()]["cnt"]) == (5, 1)
 
 
+def test_a_large_load_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rollup, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr(
+        "id as calc_id", "timestamp'2024-01-02' as eodDate", "'EOD' as phase", "concat('s', id) as secId", "2L as calls",
+        "0.5D as cpuTime", "timestamp'2024-01-03' as loaded_at")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/in")
+    got = incremental_batch_rollup(spark, f"{tmp_path}/in", f"{tmp_path}/store", f"{tmp_path}/state").collect()
+    assert [(r.total_grid_calls, r.cpu_time_seconds, r.cnt) for r in got] == [(2000, 500.0, 1000)]
+    for table in ("seen", "parts"):
+        sizes = [spark.read.parquet(str(f)).count() for f in (tmp_path / "store" / table).rglob("*.parquet")]
+        assert sum(sizes) == 1000 and max(sizes) < 300
+
+
 @pytest.mark.parametrize("name", ["instrument_stage", "full_history_scan", "batch_stage", "critical_path",
                                   "parse_run_history", "crawl_dependencies"])
 def test_plans_have_no_python_udf(spark, tables_root, name):
