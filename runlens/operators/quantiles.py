@@ -1,10 +1,9 @@
 """Per-group quantiles: exact with linear interpolation, or approximate.
 
-Exact quantiles are computed from a histogram of distinct values per group:
-partial aggregation collapses repeated values before the shuffle. The values of a
-group are counted by range first (about 45 ranges from a value to its double). These few counts
-tell which range holds the quantile, and only the values in it are sorted. So a
-group is spread over many tasks, however many distinct values it has.
+The values of a group are counted by range first (about 45 ranges from a value to its
+double), which needs no shuffle of the rows. These few counts tell which range holds the
+quantile, and only the values in it are shuffled, as a histogram of distinct values, and
+sorted. So a group is spread over many tasks, however many distinct values it has.
 
 Interpolation follows the usual definition: among the ``m`` sorted non-null
 values, position ``q * (m - 1)`` (0-based); between two order statistics the
@@ -32,7 +31,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 def exact_quantiles_of(df: DataFrame, keys: Sequence[str],
                        spec: Mapping[str, tuple[str, float]], rows_name: str = "_rows") -> DataFrame:
-    """Several exact quantiles, of one or more columns, from one histogram.
+    """Several exact quantiles, of one or more columns, from one pair of passes.
 
     ``spec`` maps an output name to ``(column, q)``. All columns are stacked
     into ``(measure, value)`` pairs as doubles, so one aggregation and one
@@ -44,15 +43,13 @@ def exact_quantiles_of(df: DataFrame, keys: Sequence[str],
     stacked = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(i).alias("m"), F.col(col).cast("double").alias("v"))
         for i, (col, _) in enumerate(spec.values())
-    ])).alias("_s")).select(*keys, "_s.m", "_s.v")
-    hist = stacked.groupBy(*keys, "m", "v").agg(F.count("*").alias("_n")).withColumn("_range", value_range(F.col("v")))
-    nonnull = F.when(F.col("_range").isNotNull(), F.col("_n")).otherwise(0)
+    ])).alias("_s")).select(*keys, "_s.m", "_s.v", value_range(F.col("_s.v")).alias("_range"))
     series = Window.partitionBy(*keys, "m")
     q = F.lit(None).cast("double")
     for i, (_, qi) in enumerate(spec.values()):
         q = F.when(F.col("m") == i, F.lit(float(qi))).otherwise(q)
     ranges = (
-        hist.groupBy(*keys, "m", "_range").agg(F.sum(nonnull).alias("_own"), F.sum("_n").alias("_with_null"))
+        stacked.groupBy(*keys, "m", "_range").agg(F.count("_range").alias("_own"), F.count("*").alias("_with_null"))
         .withColumn("_upto", F.sum("_own").over(series.orderBy(F.col("_range").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_m", F.sum("_own").over(series)).withColumn("_all", F.sum("_with_null").over(series))
         .withColumn("_pos", q * (F.col("_m") - 1))
@@ -64,14 +61,15 @@ def exact_quantiles_of(df: DataFrame, keys: Sequence[str],
     def holds(rank: Column) -> Column:
         return (F.col("_below") <= rank) & (rank < F.col("_upto"))
 
-    # one or two ranges per group and measure
-    wanted = ranges.where(F.col("_range").isNotNull() & (holds(lo_rank) | holds(hi_rank))).select(
-        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("m").alias("_of"), F.col("_range").alias("_in"), "_pos", F.col("_below").alias("_before"))
+    # one or two ranges per group and measure; stored, so that Spark knows how few there are
+    wanted = stored(ranges.where(F.col("_range").isNotNull() & (holds(lo_rank) | holds(hi_rank))).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col("m").alias("_of"), F.col("_range").alias("_in"), "_pos", F.col("_below").alias("_before")))
     same = (F.col("m") == F.col("_of")) & (F.col("_range") == F.col("_in"))
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
     within = Window.partitionBy(*keys, "m", "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    found = hist.join(wanted, same).withColumn("_upto", F.col("_before") + F.sum("_n").over(within)).withColumn("_below", F.col("_upto") - F.col("_n"))
+    hist = stacked.join(wanted, same).groupBy(*keys, "m", "_range", "v", "_pos", "_before").agg(F.count("*").alias("_n"))
+    found = hist.withColumn("_upto", F.col("_before") + F.sum("_n").over(within)).withColumn("_below", F.col("_upto") - F.col("_n"))
     found = found.select(*keys, "m", F.when(holds(lo_rank), F.col("v")).alias("_lo"), F.when(holds(hi_rank), F.col("v")).alias("_hi"),
                          (F.col("_pos") - lo_rank).alias("_frac"), F.lit(None).cast("bigint").alias("_all"))
     empty = F.lit(None).cast("double")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm import top_k
-from runlens.operators import anomalies, attribution, graph, measurements
+from runlens.operators import anomalies, attribution, graph, measurements, quantiles
 from runlens.operators.rolling import rolling_zscores
 from runlens.schemas import CALC_STATISTICS
 from runlens.streaming import run_ingest
@@ -84,3 +84,10 @@ def test_exports_of_one_file_are_parsed_by_many_tasks(spark, monkeypatch, tmp_pa
     monkeypatch.setattr(run_ingest, "parse_run_history", noted)
     run_ingest.ingest_incremental(spark, f"{tmp_path}/exports", f"{tmp_path}/store", f"{tmp_path}/stream")
     assert read_store_table(spark, f"{tmp_path}/store", "job_runs").count() == 50 and tasks == [8]
+
+
+def test_only_values_near_a_quantile_are_shuffled(spark):
+    rows = spark.range(5000).select((F.col("id") % 2).alias("part"), (F.col("id") + 0.5).alias("cost"))
+    found = quantiles.exact_quantiles_of(rows, ["part"], {"p90": ("cost", 0.9)})
+    assert "Exchange" not in plan(found).partition("BroadcastHashJoin")[2].partition("+- Range")[0]
+    assert {(r.part, round(r.p90, 6)) for r in found.collect()} == {(0, 4498.7), (1, 4499.7)}
