@@ -1,46 +1,56 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor model of words.
 
-Every word is a dish, and it is served in the restaurant of the word before it. Words
-of equal length (up to 4 bytes) with the same last two bytes share a restaurant, so short
-ones such as "of" have their own. Restaurants with the same last byte share a parent, and
-all parents share the root, which knows how common each word is. A restaurant orders a
-dish from its parent once per table that serves it. So there are at most ``ROOT + 1``
-restaurants, while the dishes in them grow with the corpus.
-
-Texts are worked through in blocks. A block sends each pair of word and restaurant once,
-with its count, to the bucket of the word, and gets one probability back for it. All
-restaurants' seats for a word lie in one bucket, so a sweep of the sampler only has to
-gather how many customers and tables each restaurant has.
+Every word is a dish, and it is served in the restaurant of the word before it: each word
+has a restaurant of its own. All restaurants share a parent, which knows how common each
+word is. A restaurant orders a dish from the parent once per table that serves it.
+
+Texts are worked through in blocks. A block sends each pair of words once, with its count,
+to the bucket of the second word, and gets one probability back for it. All seats for a
+word lie in one bucket. How many customers and tables a restaurant has is added up in
+another one, its home, and sent back to the buckets that serve a dish of it. No table of
+all words is ever held in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from runlens.llm.batches import extended, slices
 from runlens.session import stored
 
-#: Numbers of restaurants: below ``PARENTS`` those of single words, then their parents, then the root.
-PARENTS = 5 << 16
-ROOT = PARENTS + 256
 #: Customers that sit down one at a time; later ones come in groups of a part of those seated.
 SINGLY = 32
 #: Words in a block of texts, and bytes of text for each bucket of words.
 BLOCK_WORDS, BUCKET_BYTES = 1 << 20, 16 << 20
-CELLS = "bucket int, words array<bigint>, restaurants array<int>, customers array<int>"
+#: Restaurants are told apart by the first 48 bits of a word's hash, words by all 64.
+RESTAURANT = np.uint64((1 << 48) - 1)
 
 
-def restaurant_of(word: bytes) -> int:
-    """The restaurant of the words that follow ``word``; 0 is that of first words."""
-    return min(len(word), 4) << 16 | int.from_bytes(word[-2:], "big")
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers or floats in few bytes: first bytes of all values, then second ones, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    count, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], count * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(count)
+
+
+def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """The values of all rows, one after the other."""
+    return np.concatenate([np.zeros(0, kind), *(unpack(data, kind) for data in column.to_pylist())])
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -60,130 +70,127 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.
     return tables
 
 
+def predicted(customers: np.ndarray, tables: np.ndarray, everyone: np.ndarray | int, all_tables: np.ndarray | int,
+              above: np.ndarray | float, discount: float, strength: float) -> np.ndarray:
+    """Probability that a restaurant serves a dish next, given that of its parent (``above``)."""
+    return (customers - discount * tables + (strength + discount * all_tables) * above) / (strength + everyone)
+
+
+class Root(NamedTuple):
+    """The parent of all restaurants: its customers and tables, and what stays the same in all sweeps."""
+
+    customers: int
+    tables: int
+    known_words: int
+    discounts: tuple[float, float]
+    strength: float
+
+    @property
+    def any_word(self) -> float:
+        """Probability of each known word, and of one unknown word, before anyone is seated."""
+        return 1 / (self.known_words + 1)
+
+
 class Seating:
-    """Who sits where for the words of one bucket, on the levels word, parent and root."""
-
-    def __init__(self, word: np.ndarray, restaurant: np.ndarray, customers: np.ndarray, strength: float):
-        joint, to_parent = np.unique(word.astype(np.int64) << 8 | restaurant & 255, return_inverse=True)
-        to_root = joint >> 8
-        words = int(word.max(initial=-1)) + 1
-        self.restaurants = [restaurant, PARENTS + (joint & 255), np.full(words, ROOT)]
-        self.up, self.strength = [to_parent, to_root], strength
-        self.customers, self.tables = [customers], [np.minimum(customers, 1)]
-        for level in (1, 2):
-            self._order(level)
-            self.tables.append(np.minimum(self.customers[level], 1))
-
-    def _order(self, level: int) -> None:
-        """Every table below is a customer on this level."""
-        ordered = np.bincount(self.up[level - 1], self.tables[level - 1], len(self.restaurants[level])).astype(np.int64)
-        self.customers[level:level + 1] = [ordered]
-
-    def chances(self, totals: Totals) -> list[np.ndarray]:
-        """Predictive probability of each dish on every level, and of any word before the root."""
-        found: list[np.ndarray] = [np.full(len(self.restaurants[2]), totals.any_word)]
-        for level in (2, 1, 0):
-            above = found[0] if level == 2 else found[0][self.up[level]]
-            at, d = self.restaurants[level], totals.discounts[level]
-            own = self.customers[level] - d * self.tables[level]
-            found.insert(0, (own + (self.strength + d * totals.tables[at]) * above) / (self.strength + totals.customers[at]))
-        return found
-
-    def sweep(self, totals: Totals, random: np.random.Generator) -> None:
-        """Seat the customers of every dish afresh, given all other dishes and the levels above."""
-        chances = self.chances(totals)
-        for level in (0, 1, 2):
-            if level:
-                self._order(level)
-            above = chances[3] if level == 2 else chances[level + 1][self.up[level]]
-            d = totals.discounts[level]
-            weight = (self.strength + d * totals.tables[self.restaurants[level]]) * above
-            self.tables[level] = seat(self.customers[level], weight, d, random)
-
-    def replay(self, history: list[Totals], bucket: int) -> Iterator[Totals]:
-        """Go through the sweeps whose totals are known, and one more. The same numbers are
-        drawn each time, so that seats need not be stored and a lost task can be repeated."""
-        for number, totals in enumerate(history):
-            yield totals
-            self.sweep(totals, np.random.default_rng([bucket, number]))
-
-
-class Totals:
-    """Customers and tables of all restaurants after a sweep, and the discounts of the levels."""
-
-    def __init__(self, gathered: pa.Table, discounts: list[float] | None = None, known_words: int | None = None):
-        self.rows = {name: gathered[name].to_numpy() for name in gathered.column_names}
-        level = np.searchsorted([PARENTS, ROOT], self.rows["restaurant"], "right")
-        once, twice = (np.bincount(level, self.rows[name], 3) for name in ("once", "twice"))
-        self.discounts = discounts or np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5).clip(0.05, 0.95).tolist()
-        self.all_tokens = int(self.rows["customers"][level == 0].sum())
-        self.known_words = int(self.rows["tables"][level == 2].sum()) if known_words is None else known_words
-        self.any_word = 1 / (self.known_words + 1)
-
-    def __getattr__(self, name: str) -> np.ndarray:
-        if name not in ("customers", "tables"):
-            raise AttributeError(name)
-        every = np.zeros(ROOT + 1)
-        every[self.rows["restaurant"]] = self.rows[name]
-        self.__dict__[name] = every
-        return every
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name not in ("customers", "tables")}
-
-
-def _list(values: np.ndarray) -> pa.Array:
-    """One row that holds all values."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+    """Who sits where for the words of one bucket, in the restaurants and at the root.
+
+    A single customer of a dish always has one table. So only dishes with more customers are
+    listed (``word``, ``customers``), and single ones are counted per word (``single``)."""
+
+    def __init__(self, word: np.ndarray, customers: np.ndarray, single: np.ndarray, seated: np.ndarray | None = None):
+        self.word, self.customers, self.single = word, customers, single
+        self.tables = np.ones(len(word), np.int64) if seated is None else seated[:len(word)]
+        self._order()
+        self.root_tables = np.minimum(self.root_customers, 1) if seated is None else seated[len(word):]
+
+    def _order(self) -> None:
+        """Every table is a customer at the root."""
+        self.root_customers = self.single + np.bincount(self.word, self.tables, len(self.single)).astype(np.int64)
+
+    @property
+    def seated(self) -> np.ndarray:
+        return np.concatenate([self.tables, self.root_tables])
+
+    def common(self, root: Root) -> np.ndarray:
+        """Probability of each word at the root."""
+        return predicted(
+            self.root_customers, self.root_tables, root.customers, root.tables, root.any_word, root.discounts[1], root.strength)
+
+    def sweep(self, all_tables: np.ndarray, root: Root, random: np.random.Generator) -> None:
+        """Seat the customers of every dish afresh, given all other dishes and the root.
+
+        ``all_tables`` are those of the restaurant of each dish."""
+        own, parent = root.discounts
+        weight = (root.strength + own * all_tables) * self.common(root)[self.word]
+        self.tables = seat(self.customers, weight, own, random)
+        self._order()
+        weight = np.full(len(self.single), (root.strength + parent * root.tables) * root.any_word)
+        self.root_tables = seat(self.root_customers, weight, parent, random)
+
+
+class Cells:
+    """The pairs of words that blocks sent to one bucket, each once."""
+
+    def __init__(self, pairs: pa.Table):
+        steps = [np.cumsum(unpack(data, np.uint64)) for data in pairs["words"].to_pylist()]
+        before = [np.cumsum(unpack(data, np.uint64)) & RESTAURANT for data in pairs["restaurants"].to_pylist()]
+        words, word = np.unique(np.concatenate(steps), return_inverse=True)
+        self.restaurants, restaurant = np.unique(np.concatenate(before), return_inverse=True)
+        cells, self.asked = np.unique(word << 32 | restaurant, return_inverse=True)
+        self.word, self.restaurant = cells >> 32, cells & (1 << 32) - 1
+        self.customers = np.bincount(self.asked, unpacked(pairs["customers"]), len(cells)).astype(np.int64)
+        self.live = self.customers > 1
+        self.single = np.bincount(self.word[self.customers == 1], minlength=len(words))
+        self.sizes = [len(part) for part in steps]
+
+    def seating(self, seated: np.ndarray | None = None) -> Seating:
+        return Seating(self.word[self.live], self.customers[self.live], self.single, seated)
 
 
 def text_blocks(documents: DataFrame, buckets: int, block_words: int) -> DataFrame:
-    """Blocks of texts (``id``, ``learn``, ``text``), each as one row with its documents and, with a
-    ``bucket``, rows with its distinct pairs of word and restaurant.
+    """Blocks of texts (``id``, ``learn``, ``text``), each as one row with its documents and, per
+    bucket, a row with its distinct pairs of words.
 
-    ``tokens`` are places in the pairs of the block, which are sorted by the hash of the
-    word. ``words`` holds the steps from hash to hash, mostly 0, which packs well."""
+    ``tokens`` are places in the pairs of the block, which are sorted by the hashes of the word
+    and of the one before. ``words`` and ``restaurants`` hold the steps from hash to hash. The
+    ``key`` is the bucket or, for documents, a negative number of the block's own."""
     id_type = documents.schema["id"].dataType
     schema = StructType([StructField("ids", ArrayType(id_type)), *StructType.fromDDL(
-        "block bigint, lengths array<int>, tokens array<int>, " + CELLS).fields])
+        "key bigint, block bigint, lengths binary, tokens binary, words binary, restaurants binary, customers binary").fields])
 
-    def block(number: int, ids: list, learn: list, texts: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+    def block(number: int, ids: list, learn: list, texts: list[list[bytes]]) -> Iterator[dict]:
         known: dict[bytes, int] = {b"": 0}  # also the end of a text, and what comes before its first word
-        lengths = np.array([len(words) + 1 for words in texts], np.int32)
+        lengths = np.array([len(words) + 1 for words in texts], np.int64)
         word = np.zeros(int(lengths.sum()), np.int64)
         ends = np.cumsum(lengths)
         for words, end in zip(texts, ends, strict=True):
             word[end - len(words) - 1:end - 1] = [known.setdefault(w, len(known)) for w in words]
-        before = np.concatenate([[0], word[:-1]])
         hashes = np.array([*map(xxhash.xxh3_64_intdigest, known)], np.uint64)
         order = np.argsort(hashes)
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        restaurants = np.array([*map(restaurant_of, known)])
-        pairs, tokens = np.unique(rank[word] << 19 | restaurants[before], return_inverse=True)
-        seen = np.bincount(tokens, np.repeat(np.array(learn, float), lengths), len(pairs)).astype(np.int32)
-        of_pair = hashes[order][pairs >> 19]
-        bucket = (of_pair >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-        rows = [{"ids": pa.array([ids]), "lengths": _list(lengths), "tokens": _list(tokens.astype(np.int32))}]
+        word = rank[word]
+        before = np.concatenate([rank[:1], word[:-1]])
+        pairs, tokens = np.unique(word << 32 | before, return_inverse=True)
+        seen = np.bincount(tokens, np.repeat(np.array(learn, float), lengths), len(pairs)).astype(np.int64)
+        hashes = hashes[order]
+        of_pair, restaurants = hashes[pairs >> 32], hashes[pairs & (1 << 32) - 1] >> np.uint64(16)
+        cuts = np.searchsorted(place(of_pair >> np.uint64(32), buckets), np.arange(buckets + 1))
+        yield {"key": -1 - number, "block": number, "ids": ids, "lengths": pack(lengths), "tokens": pack(tokens.astype(np.int32))}
         for k in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[k], cuts[k + 1])
-            rows.append({
-                "bucket": pa.array([k], pa.int32()), "words": _list(np.diff(of_pair[part], prepend=np.uint64(0)).view(np.int64)),
-                "restaurants": _list((pairs[part] & (1 << 19) - 1).astype(np.int32)), "customers": _list(seen[part])})
-        for row in rows:
-            row["block"] = pa.array([number], pa.int64())
-            yield row
+            yield {
+                "key": int(k), "block": number, "words": pack(np.diff(of_pair[part], prepend=np.uint64(0))),
+                "restaurants": pack(np.diff(restaurants[part], prepend=np.uint64(0)) & RESTAURANT), "customers": pack(seen[part])}
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = {field.name: field.type for field in _arrow_schema(schema)}
+        arrow = to_arrow_schema(schema)
         number, size = TaskContext.get().partitionId() << 32, 0
         ids, learn, texts = [], [], []
 
         def finished() -> Iterator[pa.RecordBatch]:
             for row in block(number, ids, learn, texts):
-                yield pa.RecordBatch.from_arrays(
-                    [row[c].cast(t) if c in row else pa.nulls(1, t) for c, t in types.items()], names=[*types])
+                yield pa.RecordBatch.from_pylist([row], arrow)
 
         for batch in slices(batches, 64):
             for key, use, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -200,58 +207,86 @@ def text_blocks(documents: DataFrame, buckets: int, block_words: int) -> DataFra
     return documents.select("id", "learn", "text").mapInArrow(split, schema)
 
 
-def _arrow_schema(schema: StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
-
-
-def word_buckets(blocks: DataFrame) -> DataFrame:
-    """One row per bucket: its cells (``word``, ``restaurant``, ``customers``), and which of them each block asks for."""
-    def merge(pairs: pa.Table) -> pa.Table:
-        pairs = pairs.combine_chunks()
-        flat = {c: pairs[c].combine_chunks().flatten().to_numpy() for c in ("restaurants", "customers")}
-        hashes = [np.cumsum(steps.values.to_numpy().view(np.uint64)) for steps in pairs["words"]]
-        words = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-        cells, asked = np.unique(words.astype(np.int64) << 19 | flat["restaurants"], return_inverse=True)
-        sizes = pairs["words"].combine_chunks().value_lengths()
-        return pa.table({
-            "bucket": pairs["bucket"][:1], "word": _list((cells >> 19).astype(np.int32)),
-            "restaurant": _list((cells & (1 << 19) - 1).astype(np.int32)),
-            "customers": _list(np.bincount(asked, flat["customers"], len(cells)).astype(np.int64)),
-            "blocks": _list(pairs["block"].to_numpy()), "sizes": _list(sizes.to_numpy()), "asked": _list(asked.astype(np.int32))})
-
-    return blocks.where("bucket is not null").select("bucket", "block", "words", "restaurants", "customers").groupBy("bucket").applyInArrow(
-        merge, "bucket int, word array<int>, restaurant array<int>, customers array<bigint>, "
-               "blocks array<bigint>, sizes array<int>, asked array<int>")
-
-
-def _seatings(batches: Iterator[pa.RecordBatch], strength: float) -> Iterator[tuple[int, dict, Seating]]:
-    """The buckets of a task one by one, with their cells."""
-    for batch in slices(batches, 1):
-        row = {name: batch.column(name).flatten().to_numpy() for name in batch.schema.names if name != "bucket"}
-        yield batch.column("bucket")[0].as_py(), row, Seating(row["word"], row["restaurant"], row["customers"], strength)
-
-
-def gather_totals(buckets: DataFrame, history: list[Totals], strength: float) -> Totals:
-    """Sweep once more over all buckets, and add up the customers and tables of each restaurant."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((4, ROOT + 1), np.int64)
-        for bucket, _, seating in _seatings(batches, strength):
-            for _ in seating.replay(history, bucket):
-                pass
-            for at, customers, tables in zip(seating.restaurants, seating.customers, seating.tables, strict=True):
-                for k, values in enumerate((customers, tables, customers == 1, customers == 2)):
-                    found[k] += np.bincount(at, values, ROOT + 1).astype(np.int64)
-        used = np.flatnonzero(found[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *map(pa.array, found[:, used])], names=names)
-
-    names = ["restaurant", "customers", "tables", "once", "twice"]
-    sums = buckets.select("bucket", "word", "restaurant", "customers").mapInArrow(
-        count, "restaurant int, customers bigint, tables bigint, once bigint, twice bigint")
-    # at most ROOT + 1 rows reach the driver
-    gathered = sums.groupBy("restaurant").agg(*[F.sum(name).alias(name) for name in names[1:]]).toArrow()
-    return Totals(gathered, history[0].discounts, history[0].known_words) if history else Totals(gathered)
+def place(first_bits: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket for the first 32 bits of a hash. Buckets follow the order of the hashes."""
+    return (first_bits * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+SENT = "bucket bigint, home bigint, tables binary, sums array<bigint>"
+
+
+def open_restaurants(pairs: DataFrame, buckets: int) -> DataFrame:
+    """The first seats of every bucket: one table per dish.
+
+    A row without ``home`` holds the seats of the bucket with its dishes (``cells``). The others tell the
+    homes which restaurants the bucket has to do with, and their customers and tables in it."""
+    def first(pairs: pa.Table) -> pa.Table:
+        cells, bucket = Cells(pairs), pairs["key"][0].as_py()
+        seating, count = cells.seating(), len(cells.restaurants)
+        single = np.bincount(cells.restaurant[cells.customers == 1], minlength=count)
+        live = cells.restaurant[cells.live]
+        levels = cells.customers, seating.root_customers
+        sums = [int(cells.customers.sum()), int(seating.root_customers.sum()), int(seating.root_tables.sum()),
+                *(int((level == k).sum()) for level in levels for k in (1, 2))]
+        rows = [{"bucket": bucket, "tables": pack(seating.seated), "sums": sums,
+                 "cells": [*map(pack, (seating.word, live, seating.customers, seating.single, single))]}]
+        customers = np.bincount(cells.restaurant, cells.customers, count).astype(np.int64)
+        tables = single + np.bincount(live, minlength=count)
+        cuts = np.searchsorted(place(cells.restaurants >> np.uint64(16), buckets), np.arange(buckets + 1))
+        for home in np.flatnonzero(np.diff(cuts)):
+            part = slice(cuts[home], cuts[home + 1])
+            steps = np.diff(cells.restaurants[part], prepend=np.uint64(0))
+            rows.append({"bucket": bucket, "home": int(home), "restaurants": pack(steps),
+                         "customers": pack(customers[part]), "tables": pack(tables[part])})
+        return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+
+    schema = StructType.fromDDL(SENT + ", restaurants binary, customers binary, cells array<binary>")
+    return pairs.groupBy("key").applyInArrow(first, schema)
+
+
+def add_up(homes: DataFrame, sent: DataFrame) -> DataFrame:
+    """Totals of the restaurants over all buckets, for each bucket in the order in which it sent its ``tables``."""
+    def total(asked: pa.Table, sent: pa.Table) -> pa.Table:
+        asked, sent = asked.sort_by("asker"), sent.sort_by("bucket")
+        parts = [np.cumsum(unpack(data, np.uint64)) for data in asked["restaurants"].to_pylist()]
+        restaurant = np.unique(np.concatenate(parts), return_inverse=True)[1]
+        totals = np.bincount(restaurant, unpacked(sent["tables"])).astype(np.int64)[restaurant]
+        answers = np.split(totals, np.cumsum([len(part) for part in parts])[:-1])
+        return pa.table({"bucket": asked["asker"], "home": asked["key"], "tables": pa.array([*map(pack, answers)], pa.binary())})
+
+    return homes.groupBy("key").cogroup(sent.groupBy("home")).applyInArrow(total, "bucket bigint, home bigint, tables binary")
+
+
+def _received(rows: pa.Table) -> tuple[np.ndarray | None, list[np.ndarray]]:
+    """The seats that a bucket kept, and the totals that each home sent it."""
+    rows = rows.sort_by([("home", "ascending")]).to_pylist()
+    kept = [unpack(row["tables"]) for row in rows if row["home"] is None]
+    return kept[0] if kept else None, [unpack(row["tables"]) for row in rows if row["home"] is not None]
+
+
+def sweep_buckets(cells: DataFrame, state: DataFrame, root: Root, number: int) -> DataFrame:
+    """Seat everyone afresh; returns the seats and, for the homes, the tables of each restaurant."""
+    def sweep(cells: pa.Table, state: pa.Table) -> pa.Table:
+        bucket = cells["key"][0].as_py()
+        word, restaurant, customers, by_word, by_restaurant = map(unpack, cells["cells"][0].as_py())
+        seated, totals = _received(state)
+        seating = Seating(word, customers, by_word, seated)
+        seating.sweep(np.concatenate(totals)[restaurant], root, np.random.default_rng([bucket, number]))
+        tables = by_restaurant + np.bincount(restaurant, seating.tables, len(by_restaurant)).astype(np.int64)
+        homes = sorted(home for home in state["home"].to_pylist() if home is not None)
+        parts = np.split(tables, np.cumsum([len(part) for part in totals])[:-1])
+        sums = [int(seating.root_customers.sum()), int(seating.root_tables.sum())]
+        return pa.Table.from_pylist(
+            [{"bucket": bucket, "tables": pack(seating.seated), "sums": sums},
+             *({"bucket": bucket, "home": home, "tables": pack(part)} for home, part in zip(homes, parts, strict=True))],
+            arrow)
+
+    arrow = to_arrow_schema(StructType.fromDDL(SENT))
+    return cells.groupBy("key").cogroup(state.groupBy("bucket")).applyInArrow(sweep, SENT)
+
+
+def _sums(sent: DataFrame, count: int) -> list[int]:
+    return [value or 0 for value in sent.agg(*[F.sum(F.col("sums")[k]) for k in range(count)]).first()]
 
 
 def score_texts(
@@ -282,47 +317,77 @@ def score_texts(
     chosen = documents.select(
         F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_column).alias("text"))
     size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = stored(text_blocks(chosen, 1 + size // bucket_bytes, block_words), "zstd")
-    buckets = stored(word_buckets(blocks), "zstd")
-    history: list[Totals] = []
-    for _ in range(1 + burn_in + samples):
-        history.append(gather_totals(buckets, history, strength))
-    tokens, half = history[0].all_tokens, 0.5 * (history[0].known_words + 1)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, row, seating in _seatings(batches, strength):
-            chance = np.zeros(len(row["word"]))
-            for number, totals in enumerate(seating.replay(history, bucket)):
-                if number > burn_in:
-                    chance += seating.chances(totals)[0] / samples
-            of_word = np.bincount(row["word"], row["customers"])[row["word"]].astype(np.int64)
-            logs = np.log10(chance).astype(np.float32)
-            ends = np.cumsum(row["sizes"])
-            for block, end, length in zip(row["blocks"], ends, row["sizes"], strict=True):
-                asked = row["asked"][end - length:end]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([bucket], pa.int32()), _list(logs[asked]), _list(of_word[asked])],
-                    names=["block", "bucket", "logs", "counts"])
-
-    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket").combine_chunks()
-        logs, counts = (answers[c].combine_chunks().flatten().to_numpy() for c in ("logs", "counts"))
-        texts = texts.combine_chunks()
-        ids, lengths, of_token = (texts[c].combine_chunks().flatten() for c in ("ids", "lengths", "tokens"))
-        lengths, of_token = lengths.to_numpy(), of_token.to_numpy()
+    buckets = 1 + size // bucket_bytes
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Rows that stay where their key is, so that later steps bring only small tables to them.
+
+        They are kept in memory outside the heap, if the session has any, so that they take none from
+        other work. Otherwise they are read from the files of the same shuffle again."""
+        return rows.repartition(2 * buckets, "key").persist(StorageLevel(False, True, True, False))
+
+    blocks = dealt(text_blocks(chosen, buckets, block_words))
+    pairs = blocks.where("key >= 0").select("key", "block", "words", "restaurants", "customers")
+    opened = stored(open_restaurants(pairs, buckets))
+    cells = dealt(opened.where("home is null").select(F.col("bucket").alias("key"), "cells"))
+    homes = dealt(opened.where("home is not null").select(F.col("home").alias("key"), F.col("bucket").alias("asker"), "restaurants"))
+
+    tokens, ordered, tables, *counts = _sums(opened, 7)
+    discounts = tuple(min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.5 for once, twice in (counts[:2], counts[2:]))
+    root = Root(ordered, tables, tables, discounts, strength)
+    half = 0.5 * (root.known_words + 1)
+
+    def state_of(sent: DataFrame) -> DataFrame:
+        kept = sent.where("home is null").select("bucket", "home", "tables")
+        return kept.union(stored(add_up(homes, sent.where("home is not null").select("home", "bucket", "tables"))))
+
+    everyone = add_up(homes, opened.where("home is not null").select("home", "bucket", F.col("customers").alias("tables")))
+    state, sampled, roots = state_of(opened), everyone.withColumn("sweep", F.lit(0)), {}
+    for number in range(1, 1 + burn_in + samples):
+        sent = stored(sweep_buckets(cells, state, root, number))
+        state, root = state_of(sent), root._replace(**dict(zip(("customers", "tables"), _sums(sent, 2), strict=True)))
+        if number > burn_in:
+            sampled, roots[number] = sampled.union(state.withColumn("sweep", F.lit(number))), root
+
+    def answer(pairs: pa.Table, sampled: pa.Table) -> pa.Table:
+        cells, sweep = Cells(pairs), sampled["sweep"].to_numpy()
+        customers = np.concatenate(_received(sampled.filter(pa.array(sweep == 0)))[1])[cells.restaurant]
+        chance, tables = np.zeros(len(cells.word)), np.minimum(cells.customers, 1)
+        for number, root in roots.items():
+            seated, totals = _received(sampled.filter(pa.array(sweep == number)))
+            seating = cells.seating(seated)
+            tables[cells.live] = seating.tables
+            chance += predicted(cells.customers, tables, customers, np.concatenate(totals)[cells.restaurant],
+                                seating.common(root)[cells.word], root.discounts[0], strength) / samples
+        of_word = np.bincount(cells.word, cells.customers)[cells.word].astype(np.int64)
+        logs, cuts = np.log10(chance).astype(np.float32), np.cumsum(cells.sizes)[:-1]
+        blocks = pairs["block"].to_numpy()
+        return pa.table({
+            "key": -1 - blocks, "bucket": np.full(len(blocks), pairs["key"][0].as_py()),
+            "logs": pa.array([pack(logs[asked]) for asked in np.split(cells.asked, cuts)], pa.binary()),
+            "counts": pa.array([pack(of_word[asked]) for asked in np.split(cells.asked, cuts)], pa.binary())})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        logs, counts = unpacked(answers["logs"], np.float32), unpacked(answers["counts"])
+        lengths, of_token = unpacked(texts["lengths"]), unpacked(texts["tokens"], np.int32)
         document = np.repeat(np.arange(len(lengths)), lengths)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(document, values[of_token], len(lengths))
 
-        score = total(logs.astype(float))
+        found = total(logs.astype(float))
         return pa.table({
-            id_column: ids, "n_tokens": lengths.astype(np.int64), "n_known": total(counts > 0).astype(np.int64),
+            id_column: texts["ids"].combine_chunks().flatten(), "n_tokens": lengths, "n_known": total(counts > 0).astype(np.int64),
             "train_tokens": np.full(len(lengths), tokens), "base_score": total(np.log10((counts + 0.5) / (tokens + half))),
-            "score": score, "perplexity": 10 ** np.minimum(-score / lengths, 300)})
+            "score": found, "perplexity": 10 ** np.minimum(-found / lengths, 300)})
 
-    answers = buckets.mapInArrow(answer, "block bigint, bucket int, logs array<float>, counts array<bigint>")
-    texts = blocks.where("bucket is null").select("block", "ids", "lengths", "tokens")
+    answers = pairs.groupBy("key").cogroup(sampled.groupBy("bucket")).applyInArrow(
+        answer, "key bigint, bucket bigint, logs binary, counts binary")
+    texts = blocks.where("key < 0").select("key", "ids", "lengths", "tokens")
     schema = extended(documents.select(id_column).schema, "n_tokens bigint, n_known bigint, train_tokens bigint, "
                                                           "base_score double, score double, perplexity double")
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
+    scores = stored(texts.groupBy("key").cogroup(answers.groupBy("key")).applyInArrow(score, schema))
+    for rows in (blocks, cells, homes):
+        rows.unpersist()
+    return scores

@@ -50,27 +50,32 @@ def test_counts_equal_a_plain_recount_and_the_model_beats_single_words(spark):
 
 def test_probabilities_of_all_words_sum_to_one():
     """In every restaurant, one without customers too, all known words and one unknown word share the whole."""
-    import pyarrow as pa
-
     pick = np.random.default_rng(4)
-    at = np.array([language_model.restaurant_of(w) for w in (b"of", b"if", b"the", b"empty")])
-    word, restaurant = (a.ravel() for a in np.meshgrid(np.arange(51), at, indexing="ij"))
+    word, restaurant = (a.ravel() for a in np.meshgrid(np.arange(51), np.arange(4), indexing="ij"))
     customers = pick.integers(0, 400, len(word)) * (pick.random(len(word)) < 0.3)
-    customers[restaurant == at[0]] += 1
-    customers[(restaurant == at[3]) | (word == 50)] = 0
-    seating = language_model.Seating(word, restaurant, customers, 1.0)
-    history: list = []
+    customers[restaurant == 0] += 1
+    customers[(restaurant == 3) | (word == 50)] = 0
+    live, single = customers > 1, np.bincount(word[customers == 1], minlength=51)
+    seating = language_model.Seating(word[live], customers[live], single)
+    tables = np.minimum(customers, 1)
     for number in range(4):
-        rows = {name: np.zeros(language_model.ROOT + 1) for name in ("customers", "tables", "once", "twice")}
-        for r, c, t in zip(seating.restaurants, seating.customers, seating.tables, strict=True):
-            for name, values in zip(rows, (c, t, c == 1, c == 2), strict=True):
-                np.add.at(rows[name], r, values)
-        table = pa.table({"restaurant": np.arange(language_model.ROOT + 1)} | rows)
-        history.append(language_model.Totals(table, *([history[0].discounts, history[0].known_words] if history else [])))
-        chance = seating.chances(history[-1])[0]
-        assert all(math.isclose(chance[restaurant == r].sum(), 1, rel_tol=1e-9) for r in at)
-        seating.sweep(history[-1], np.random.default_rng(number))
-        assert all((t <= c).all() and (t >= np.minimum(c, 1)).all() for t, c in zip(seating.tables, seating.customers, strict=True))
+        tables[live] = seating.tables
+        root = language_model.Root(seating.root_customers.sum(), seating.root_tables.sum(), 50, (0.6, 0.4), 1.0)
+        everyone, all_tables = (np.bincount(restaurant, values, 4)[restaurant] for values in (customers, tables))
+        chance = language_model.predicted(customers, tables, everyone, all_tables, seating.common(root)[word], 0.6, 1.0)
+        assert all(math.isclose(chance[restaurant == r].sum(), 1, rel_tol=1e-9) for r in range(4))
+        seating.sweep(all_tables[live], root, np.random.default_rng(number))
+        for t, c in ((seating.tables, seating.customers), (seating.root_tables, seating.root_customers)):
+            assert (t <= c).all() and (t >= np.minimum(c, 1)).all()
+
+
+def test_words_with_equal_endings_predict_their_own_next_word(spark):
+    """After "waiting" comes "room" and after "boiling" comes "water", never the other way round."""
+    texts = ["waiting room", "boiling water"] * 200 + ["waiting water", "boiling room"]
+    documents = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    scored = language_model.score_texts(documents, F.col("doc_id") < 400, block_words=100, bucket_bytes=1000)
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert min(score[0], score[1]) > max(score[400], score[401]) + 1.5
 
 
 def test_number_of_tables_has_the_expected_mean():
