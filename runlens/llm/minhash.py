@@ -153,14 +153,18 @@ def near_duplicates(
     met = classes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "set_hash", "first")
     texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
     picked = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    texts = _likely(texts, met.select("first.text_hash")).join(met.select("first"), picked).select("text")
+    texts = _likely(texts, met.select("first.text_hash"), F.col("text_hash")).join(met.select("first"), picked).select("text")
+    # grouped by what they are then joined by, so that the sets are shuffled once
     sets = stored(
-        shingle_sets(texts, words, "text").join(met.select("node", "set_hash"), "set_hash").groupBy("node")
-        .agg(F.first("shingles").alias("shingles")))
+        shingle_sets(texts, words, "text").groupBy("set_hash").agg(F.first("shingles").alias("shingles"))
+        .join(met.select("node", "set_hash"), "set_hash").select("node", "shingles"))
     links = stored(_confirmed(close, sets, percent))
 
     crowded = _undecided(buckets.where("members > 2"), connected_components(links))
-    held = sets.join(crowded.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    # all that follows compares members of these buckets only, so the other sets are left behind here
+    among = crowded.select("node").distinct()
+    sets = stored(_likely(sets, among, F.xxhash64("node")).join(among, "node"))
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
     holders = stored(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     counts = stored(
         held.join(holders, "shingle").groupBy("node")
@@ -206,14 +210,14 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, condition: Column) -
         .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
 
 
-def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose ``text_hash`` may be wanted, so that few others are shuffled to find out.
+def _likely(rows: DataFrame, wanted: DataFrame, hashed: Column) -> DataFrame:
+    """The rows whose 64-bit hash may be among those wanted, so that few others are shuffled to find out.
 
-    Hashes are marked in a bitmap of 2**26 bits. However many there are, it has at most 2**20
-    rows of two numbers, which every task can hold. Unwanted texts that hit a mark stay."""
-    word, bit = F.shiftrightunsigned("text_hash", 44), F.col("text_hash").bitwiseAND(63).cast("int")
+    ``hashed`` gives the hash in both frames. Hashes are marked in a bitmap of 2**26 bits. However many
+    there are, it has at most 2**20 rows of two numbers, which every task can hold. Unwanted rows that hit a mark stay."""
+    word, bit = F.shiftrightunsigned(hashed, 44), hashed.bitwiseAND(63).cast("int")
     marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("marks"))
-    return texts.join(F.broadcast(stored(marks)), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
+    return rows.join(F.broadcast(stored(marks)), word == F.col("word")).where(F.getbit("marks", bit) == 1).drop("word", "marks")
 
 
 def _undecided(buckets: DataFrame, components: DataFrame) -> DataFrame:

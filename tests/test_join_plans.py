@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from runlens.llm import top_k
+from runlens.llm import minhash, top_k
 from runlens.operators import anomalies, attribution, graph, measurements, quantiles
 from runlens.operators.rolling import rolling_zscores
 from runlens.schemas import CALC_STATISTICS
@@ -91,3 +91,21 @@ def test_only_values_near_a_quantile_are_shuffled(spark):
     found = quantiles.exact_quantiles_of(rows, ["part"], {"p90": ("cost", 0.9)})
     assert "Exchange" not in plan(found).partition("BroadcastHashJoin")[2].partition("+- Range")[0]
     assert {(r.part, round(r.p90, 6)) for r in found.collect()} == {(0, 4498.7), (1, 4499.7)}
+
+
+def test_only_sets_of_undecided_buckets_are_compared_again(spark, monkeypatch):
+    def text(word, own, n=200, tail=28):
+        return " ".join([*(f"{word}{i}" for i in range(n)), *(f"{own}{i}" for i in range(tail))])
+
+    # two near copies, and three texts that share 78 % of their runs of words
+    texts = [text("a", "b", tail=5), text("a", "c", tail=5), text("d", "e"), text("d", "f"), text("d", "g")]
+    given, confirm = [], minhash._confirmed
+
+    def noted(pairs, sets, percent):
+        given.append(sets.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "_confirmed", noted)
+    found = minhash.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), words=4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
+    assert given == [5, 3, 3]
